@@ -16,7 +16,7 @@ from mortality_panel.functions.layout import parse_fields
 from mortality_panel.operators import cohort as co
 from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
-from mortality_panel.operators.geography import unmatched_county_states
+from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
 from mortality_panel.plans import checks, incremental, quality
 from mortality_panel.plans import panel as pn
@@ -220,9 +220,10 @@ def opioid_death_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.select(*PANEL_KEYS, an.TOTAL, "poptot", rate(an.TOTAL).alias("death_rate"))
 
 
-def unmatched_county_states_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unmatched_county_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named counties whose state name misses the crosswalk (no state codes)."""
     inp = _inputs(spark, tables_dir)
-    return unmatched_county_states(pn.counties(inp), inp.state_codes)
+    return geo.unmatched_county_states(pn.counties(inp), inp.state_codes)
 
 
 def population_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
