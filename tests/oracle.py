@@ -1,10 +1,14 @@
-"""Compare a Spark job's result with its DuckDB reference query."""
+"""Compare a Spark job's result with its DuckDB reference query.
+
+The Spark result is written to parquet and both sides are compared inside
+DuckDB with ``EXCEPT ALL`` in both directions, so duplicates count and large
+grid-sized results need not pass through Python.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
+import tempfile
 
 import duckdb
 
@@ -18,47 +22,34 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.12g}")
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((v is None, "" if v is None else str(type(v)), v if v is not None else 0)
-                 for v in row)
+    return con
 
 
-def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def reference_columns(tables_dir: str, name: str) -> list[str]:
+    con = connect(tables_dir)
+    cur = con.execute(f"SELECT * FROM ({oracle_queries()[name]}) LIMIT 0")
+    return [d[0] for d in cur.description]
 
 
-def compare(spark_df, tables_dir: str, name: str, ordered: bool = False) -> None:
-    """Assert that the Spark result equals the reference query's rows."""
+def compare(spark_df, tables_dir: str, name: str, scratch: str | None = None) -> int:
+    """Assert that the Spark result equals the reference rows; return the row count."""
     sql = oracle_queries()[name]
-    cols, expected = duckdb_rows(tables_dir, sql)
-    assert spark_df.columns == cols, f"{name}: columns {spark_df.columns} != {cols}"
-    got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == \
-            [tuple(_norm(v) for v in r) for r in expected], f"{name}: order differs"
-    g, e = normalise(got), normalise(expected)
-    if g != e:
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
-        raise AssertionError(f"{name}: {len(g)} rows vs {len(e)} expected; "
-                             f"missing {missing}; unexpected {extra}")
+    assert spark_df.columns == reference_columns(tables_dir, name), \
+        f"{name}: columns {spark_df.columns}"
+    out = os.path.join(scratch or tempfile.mkdtemp(prefix="run-"), name)
+    spark_df.write.parquet(out)
+    con = connect(tables_dir)
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE VIEW want AS {sql}")
+    missing = con.execute("SELECT * FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got) LIMIT 5").fetchall()
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want) LIMIT 5").fetchall()
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert not missing and not extra and n_got == n_want, \
+        f"{name}: {n_got} rows vs {n_want}; missing {missing}; unexpected {extra}"
+    return n_got
