@@ -1,9 +1,10 @@
 """ICD-10 cause tests and digit screens as native Spark expressions.
 
-A code set is small (tens of codes), so it is folded into the plan as a
-disjunction of literal ``contains`` tests. That keeps the test inside
-whole-stage codegen, treats codes as literals (no regex escaping) and is
-case-sensitive, exactly like an unanchored substring search.
+A code set is small (tens of codes), so it is folded into the plan as one
+regular expression: an alternation of the codes, each quoted as a literal.
+``rlike`` finds a match anywhere (an unanchored substring search), is
+case-sensitive, and takes the field's substring once per row, where a chain
+of ``contains`` tests would cut the field again for every code.
 """
 
 from __future__ import annotations
@@ -21,22 +22,38 @@ def validate_codes(codes: Iterable[str], name: str = "code set") -> tuple[str, .
 
     An empty pattern would match every record, so neither may reach a filter.
     """
-    out = tuple(sorted(set(codes)))
-    if not out:
+    given = list(codes)
+    if not given:
         raise ValueError(f"{name} has no codes")
-    for code in out:
+    for code in given:
         if code is None or code.strip() == "":
             raise ValueError(f"{name} contains a blank code")
-    return out
+    return tuple(sorted(set(given)))
+
+
+def _quote(ch: str) -> str:
+    if ch.isascii():
+        return ch if ch.isalnum() else "\\" + ch
+    return "\\x{%x}" % ord(ch)
+
+
+def literal_pattern(code: str) -> str:
+    """A Java regex matching ``code`` literally.
+
+    ASCII letters and digits stand for themselves, other ASCII characters are
+    escaped with a backslash and any other character is written by code point.
+    """
+    return "".join(_quote(ch) for ch in code)
+
+
+def codes_pattern(codes: Iterable[str]) -> str:
+    """Alternation of the codes as literals (never empty)."""
+    return "|".join(literal_pattern(c) for c in validate_codes(codes))
 
 
 def contains_any(col: Column, codes: Iterable[str]) -> Column:
     """True when ``col`` contains any of ``codes`` as a literal substring."""
-    codes = validate_codes(codes)
-    cond = col.contains(codes[0])
-    for code in codes[1:]:
-        cond = cond | col.contains(code)
-    return cond
+    return col.rlike(codes_pattern(codes))
 
 
 def is_digits(col: Column, length: int | None = None) -> Column:

@@ -93,10 +93,14 @@ def screen_records(lines: DataFrame, state_codes: DataFrame,
 def dedupe_lines(records: DataFrame) -> DataFrame:
     """Count each (file_name, line_no) once.
 
-    The shuffle is hashed on the line identity, which is unique per line, so
-    it stays even when one county or file holds a large share of the records.
+    Copies of a line are identical rows, and every column here is derived
+    from the line, so removing repeated rows removes exactly the copies. That
+    is a hash aggregate with no aggregate buffers (``first`` over strings
+    would force a sort aggregate). The shuffle is hashed on the line
+    identity, unique per line, so it stays even when one county or file
+    holds a large share of the records.
     """
-    return records.dropDuplicates(["file_name", "line_no"])
+    return records.distinct()
 
 
 def education_flags(records: DataFrame) -> DataFrame:

@@ -103,10 +103,10 @@ def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
 def population_by_county_year(county_population: DataFrame) -> DataFrame:
     """Annual county population, one row per (fips, year).
 
-    Rows repeated for a county-year are identical copies, so one is kept.
+    Rows repeated for a county-year are identical copies, so removing
+    repeated rows keeps one per county-year (a hash aggregate).
     """
-    return (county_population.select("fips", "year", "state_abbr", "poptot")
-            .dropDuplicates(["fips", "year"]))
+    return county_population.select("fips", "year", "state_abbr", "poptot").distinct()
 
 
 def population_by_state(state_codes: DataFrame, county_population: DataFrame) -> DataFrame:
