@@ -24,6 +24,16 @@ def state_codes_by_name(state_codes: DataFrame) -> DataFrame:
     return state_codes.select(F.col("state_name").alias("state"), "state_fips", "state_abbr")
 
 
+def _year_array(years: Sequence[int]):
+    return F.array(*[F.lit(int(y)) for y in years]).cast("array<int>")
+
+
+def county_month_keys(counties: DataFrame, years: Sequence[int]) -> DataFrame:
+    """(fips, year, month) of every county x year x month 1-12."""
+    return (counties.select("fips", F.explode(_year_array(years)).alias("year"))
+            .select("fips", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
+
+
 def county_month_spine(counties: DataFrame, state_codes: DataFrame,
                        years: Sequence[int]) -> DataFrame:
     """Counties x years x months 1-12 with state codes and period keys.
@@ -32,8 +42,7 @@ def county_month_spine(counties: DataFrame, state_codes: DataFrame,
     come from the crosswalk row whose name equals ``state`` exactly; a county
     whose state name differs keeps NULL codes.
     """
-    year_list = F.array(*[F.lit(int(y)) for y in years]).cast("array<int>")
-    grid = (counties.select("fips", "county", "state", F.explode(year_list).alias("year"))
+    grid = (counties.select("fips", "county", "state", F.explode(_year_array(years)).alias("year"))
             .select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
     enriched = grid.join(state_codes_by_name(state_codes), "state", "left")
     return enriched.select("fips", "county", "state", "year", "month",

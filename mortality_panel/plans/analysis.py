@@ -42,12 +42,13 @@ def year_month_grid(spark: SparkSession, years: Sequence[int]) -> DataFrame:
 
 def opioid_counts(inputs: MortalityInputs) -> DataFrame:
     """Opioid deaths per county-month with at least one death (on or off the grid)."""
-    return ct.crosstab(pn.valid_records(inputs, OPIOID), [], TOTAL)
+    return ct.crosstab(pn.valid_records(inputs, OPIOID, columns=PANEL_KEYS), [], TOTAL)
 
 
 def densified_totals(inputs: MortalityInputs) -> DataFrame:
-    """Opioid deaths on every spine row, 0 where none (spine columns kept)."""
-    return densify(pn.spine(inputs), opioid_counts(inputs), [TOTAL])
+    """Opioid deaths on every spine row, 0 where none, with the spine's columns."""
+    records = pn.valid_records(inputs, OPIOID, columns=PANEL_KEYS)
+    return pn.with_grid_attributes(pn.grid_counts(inputs, records, [], TOTAL), inputs)
 
 
 def annual_county_death_rate(inputs: MortalityInputs) -> DataFrame:
@@ -82,7 +83,8 @@ def drug_records(inputs: MortalityInputs) -> DataFrame:
                .withColumn("opioid_match", co.contributing_match(opioid))
                .withColumn("benzo_match", co.contributing_match(benzo)))
     screened = co.screen_records(flagged, inputs.state_codes, keep=("opioid_match", "benzo_match"))
-    return co.dedupe_lines(screened)
+    return co.dedupe_lines(screened.select("file_name", "line_no", *PANEL_KEYS, "opioid_match",
+                                           "benzo_match"))
 
 
 def national_monthly_series(spark: SparkSession, inputs: MortalityInputs) -> DataFrame:
@@ -105,7 +107,7 @@ def drug_co_involvement(inputs: MortalityInputs) -> DataFrame:
         F.count_if(opi & bz).alias("both"), F.count_if(opi & ~bz).alias("opioid_only"),
         F.count_if(~opi & bz).alias("benzo_only"))
     cols = ["both", "opioid_only", "benzo_only"]
-    return densify(pn.spine(inputs), counts, cols).select(*PANEL_KEYS, *cols)
+    return densify(pn.spine_keys(inputs), counts, cols).select(*PANEL_KEYS, *cols)
 
 
 def top_counties_by_year(inputs: MortalityInputs, n: int = 10) -> DataFrame:
@@ -145,7 +147,8 @@ def _code_counts(spark: SparkSession, inputs: MortalityInputs, field_name: str,
     ``field_name`` field contains the code."""
     codes = inputs.codes(code_set)
     cohort = pn.cohort_lines(inputs, OPIOID).withColumn(field_name, field(field_name))
-    recs = co.dedupe_lines(co.screen_records(cohort, inputs.state_codes, keep=(field_name,)))
+    screened = co.screen_records(cohort, inputs.state_codes, keep=(field_name,))
+    recs = co.dedupe_lines(screened.select("file_name", "line_no", *PANEL_KEYS, field_name))
     recs = co.on_spine(pn.counties(inputs), recs)
     wide = recs.groupBy("year").agg(*[
         F.count_if(contains_any(F.col(field_name), [c])).alias(f"_c{i}")
@@ -172,7 +175,8 @@ def late_file_share(inputs: MortalityInputs) -> DataFrame:
     first file."""
     lines = candidate_lines(inputs.death_lines)
     first = lines.groupBy("year").agg(F.min("file_modified").alias("first_landed"))
-    recs = co.on_spine(pn.counties(inputs), pn.valid_records(inputs, OPIOID, keep=("file_modified",)))
+    recs = co.on_spine(pn.counties(inputs), pn.valid_records(
+        inputs, OPIOID, keep=("file_modified",), columns=PANEL_KEYS))
     per_year = recs.join(first, "year", "inner").groupBy("year").agg(
         F.count(F.lit(1)).alias("deaths"),
         F.count_if(F.col("file_modified") > F.col("first_landed")).alias("late_deaths"))
@@ -201,16 +205,25 @@ def approx_county_rate_percentiles(inputs: MortalityInputs, accuracy: int = 10_0
                       F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99"))
 
 
-def approx_counties_with_deaths(inputs: MortalityInputs, rsd: float = 0.01) -> DataFrame:
-    """Per input year and month, the approximate number of counties with a death."""
-    grid = densified_totals(inputs)
-    with_death = F.when(F.col(TOTAL) > 0, F.col("fips"))
-    return grid.groupBy("year", "month").agg(
-        F.approx_count_distinct(with_death, rsd).alias("counties"))
+def approx_counties_with_deaths(spark: SparkSession, inputs: MortalityInputs,
+                                rsd: float = 0.005) -> DataFrame:
+    """Per input year and month, the approximate number of counties with a death.
+
+    A distinct count does not care about copies of a line, so this reads the
+    screened on-grid records without removing copies and without the grid:
+    one HyperLogLog sketch per task and month, merged after one small
+    shuffle. Months without deaths get 0.
+    """
+    recs = co.on_spine(pn.counties(inputs), pn.screened_records(inputs, OPIOID))
+    sketch = recs.groupBy("year", "month").agg(
+        F.approx_count_distinct("fips", rsd).alias("counties"))
+    grid = year_month_grid(spark, inputs.years)
+    return grid.join(sketch, ["year", "month"], "left").fillna(0, subset=["counties"]) \
+        .select("year", "month", "counties")
 
 
 def national_yearly_demographics(inputs: MortalityInputs, spec) -> DataFrame:
     """Per input year, national sums of every count column of a panel."""
-    counts = pn.panel_counts(pn.valid_records(inputs, spec.drug_set), spec)
-    grid = densify(pn.spine(inputs), counts, spec.count_columns)
+    records = pn.valid_records(inputs, spec.drug_set, columns=pn.LABEL_INPUTS)
+    grid = pn.grid_counts(inputs, records, spec.groups, spec.total)
     return grid.groupBy("year").agg(*[F.sum(c).alias(c) for c in spec.count_columns])

@@ -122,7 +122,8 @@ def upsert_files(inputs: MortalityInputs, spec: PanelSpec, root: str) -> DataFra
     new_lines = inputs.death_lines.join(done, "file_name", "left_anti")
     delta_inputs = inputs.with_death_lines(new_lines)
     new_files = _input_file_names(new_lines)
-    counts = pn.panel_counts(pn.valid_records(delta_inputs, spec.drug_set), spec)
+    counts = pn.panel_counts(pn.valid_records(delta_inputs, spec.drug_set,
+                                              columns=pn.LABEL_INPUTS), spec)
 
     if version is None:
         table = pn.assemble_panel(pn.spine(delta_inputs), counts, delta_inputs, spec)

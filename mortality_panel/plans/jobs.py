@@ -146,7 +146,7 @@ def off_spine_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ counts and labels
 
 def _valid_opioid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pn.valid_records(_inputs(spark, tables_dir), OPIOID)
+    return pn.valid_records(_inputs(spark, tables_dir), OPIOID, columns=pn.LABEL_INPUTS)
 
 
 def opioid_deaths_by_county_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,5 +340,5 @@ def approx_county_rate_percentiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_counties_with_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.approx_counties_with_deaths(_inputs(spark, tables_dir))
+    return an.approx_counties_with_deaths(spark, _inputs(spark, tables_dir))
 

@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortality_panel.functions.keys import PANEL_KEYS, rate
+from mortality_panel.functions.keys import PANEL_KEYS, fips_bymonth, rate, yearmonth
 from mortality_panel.operators import cohort as co
 from mortality_panel.operators import crosstab as ct
-from mortality_panel.operators.geography import county_month_spine, densify
+from mortality_panel.operators.geography import (county_month_keys, county_month_spine, densify,
+                                                 state_codes_by_name)
 from mortality_panel.operators.population import attach_population
 from mortality_panel.plans.spec import PanelSpec
 from mortality_panel.sources.lookups import UNDERLYING, panel_counties
@@ -40,9 +41,17 @@ def screened_records(inputs: MortalityInputs, drug_set: str, keep: tuple[str, ..
     return co.screen_records(cohort_lines(inputs, drug_set), inputs.state_codes, keep=keep)
 
 
-def valid_records(inputs: MortalityInputs, drug_set: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Screened records of one cohort, each (file_name, line_no) once."""
-    return co.dedupe_lines(screened_records(inputs, drug_set, keep=keep))
+def valid_records(inputs: MortalityInputs, drug_set: str, keep: tuple[str, ...] = (),
+                  columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Screened records of one cohort, each (file_name, line_no) once.
+
+    ``columns`` narrows the records to what the caller needs before copies are
+    dropped, so the de-duplication shuffle carries only those columns.
+    """
+    screened = screened_records(inputs, drug_set, keep=keep)
+    if columns is not None:
+        screened = screened.select("file_name", "line_no", *columns, *keep)
+    return co.dedupe_lines(screened)
 
 
 def counties(inputs: MortalityInputs) -> DataFrame:
@@ -54,11 +63,44 @@ def spine(inputs: MortalityInputs) -> DataFrame:
     return county_month_spine(counties(inputs), inputs.state_codes, inputs.years)
 
 
+# Record columns the recodes read.
+LABEL_INPUTS = ("fips", "year", "month", "sex", "age", "race", "hispanic", "edu89", "edu03")
+
+
 def panel_counts(records: DataFrame, spec: PanelSpec) -> DataFrame:
     """Counts of the spec's groups per (fips, year, month), on or off the spine."""
     return ct.crosstab(records, spec.groups, spec.total)
 
 
+def spine_keys(inputs: MortalityInputs) -> DataFrame:
+    """(fips, year, month) of every grid row, numbers only."""
+    return county_month_keys(counties(inputs), inputs.years)
+
+
+def grid_counts(inputs: MortalityInputs, records: DataFrame, groups, total: str | None) -> DataFrame:
+    """Counts for every grid row (zero where none), off-grid records dropped.
+
+    Records are counted first (pre-aggregated map-side, one shuffle of at
+    most one row per key and task); the grid joined to them is keys only,
+    three integers per row, and names and codes are attached afterwards from
+    the small lookups.
+    """
+    counts = ct.crosstab(records, groups, total)
+    return densify(spine_keys(inputs), counts, ct.count_columns(groups, total))
+
+
+def with_grid_attributes(counts: DataFrame, inputs: MortalityInputs) -> DataFrame:
+    """Add county name, state, state codes and period keys to grid counts.
+
+    The county list and the crosswalk are small lookups (broadcast joins).
+    """
+    names = counties(inputs)
+    states = state_codes_by_name(inputs.state_codes)
+    return (counts.join(names, "fips", "inner").join(states, "state", "left")
+            .withColumn("fips_bymonth", fips_bymonth())
+            .withColumn("yearmonth", yearmonth()))
+
+
 def assemble_panel(spine_df: DataFrame, counts: DataFrame | None, inputs: MortalityInputs,
                    spec: PanelSpec) -> DataFrame:
     """Densify counts on the spine, then attach population and rate.
@@ -78,8 +120,14 @@ def assemble_panel(spine_df: DataFrame, counts: DataFrame | None, inputs: Mortal
 
 def build_panel(inputs: MortalityInputs, spec: PanelSpec) -> DataFrame:
     """The county-month panel of ``spec`` over all input years."""
-    counts = panel_counts(valid_records(inputs, spec.drug_set), spec)
-    return assemble_panel(spine(inputs), counts, inputs, spec)
+    records = valid_records(inputs, spec.drug_set, columns=LABEL_INPUTS)
+    counts = grid_counts(inputs, records, spec.groups, spec.total)
+    panel = with_grid_attributes(counts, inputs)
+    if spec.population:
+        panel = attach_population(panel, inputs.population, inputs.state_codes)
+    if spec.rate:
+        panel = panel.withColumn("death_rate", rate(spec.total))
+    return panel.select(*spec.columns)
 
 
 def sort_panel(panel: DataFrame) -> DataFrame:
