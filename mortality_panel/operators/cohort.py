@@ -57,11 +57,14 @@ def select_cohort(lines: DataFrame, underlying: Sequence[str], drug: Sequence[st
     return lines.where(underlying_match(underlying) & contributing_match(drug))
 
 
+# Raw fields a screened record is made from.
+RECORD_FIELDS = ("state_abbr", "county_code", "edu89", "edu03", "month", "sex", "age", "race",
+                 "hispanic")
+
+
 def raw_fields(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no", "year")) -> DataFrame:
     """The screened and demographic fields of each line, as raw text."""
-    names = ("state_abbr", "county_code", "edu89", "edu03", "month", "sex", "age", "race",
-             "hispanic")
-    return lines.select(*keep, *[field(n).alias(n) for n in names])
+    return lines.select(*keep, *[field(n).alias(n) for n in RECORD_FIELDS])
 
 
 def numeric_screen() -> Column:
@@ -78,7 +81,13 @@ def screen_records(lines: DataFrame, state_codes: DataFrame,
 
     ``keep`` names extra columns of ``lines`` to carry along (flags, times).
     """
-    fields = raw_fields(lines, keep=("file_name", "line_no", "year", *keep)).where(numeric_screen())
+    return screen_fields(raw_fields(lines, keep=("file_name", "line_no", "year", *keep)),
+                         state_codes, keep)
+
+
+def screen_fields(raw: DataFrame, state_codes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Screen raw fields (see :func:`raw_fields`) into typed records."""
+    fields = raw.where(numeric_screen())
     states = state_codes.select("state_abbr", "state_fips")
     joined = fields.join(states, "state_abbr", "inner")
     typed = joined.select(

@@ -22,7 +22,6 @@ from mortality_panel.operators.geography import densify
 from mortality_panel.operators.population import attach_population
 from mortality_panel.plans import panel as pn
 from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID, UNDERLYING
-from mortality_panel.sources.records import candidate_lines
 from mortality_panel.sources.tables import MortalityInputs
 
 TOTAL = "opioid_death"
@@ -45,18 +44,20 @@ def opioid_counts(inputs: MortalityInputs) -> DataFrame:
     return ct.crosstab(pn.valid_records(inputs, OPIOID, columns=PANEL_KEYS), [], TOTAL)
 
 
+def grid_opioid_counts(inputs: MortalityInputs) -> DataFrame:
+    """(fips, year, month, opioid_death) on every grid row, from one scan."""
+    return pn.grid_counts(inputs, pn.screened_cohort(inputs, OPIOID), [], TOTAL)
+
+
 def densified_totals(inputs: MortalityInputs) -> DataFrame:
     """Opioid deaths on every spine row, 0 where none, with the spine's columns."""
-    records = pn.valid_records(inputs, OPIOID, columns=PANEL_KEYS)
-    return pn.with_grid_attributes(pn.grid_counts(inputs, records, [], TOTAL), inputs)
+    return pn.with_grid_attributes(grid_opioid_counts(inputs), inputs)
 
 
 def annual_county_death_rate(inputs: MortalityInputs) -> DataFrame:
     """Deaths, population and rate per county and input year."""
-    on_grid = opioid_counts(inputs).where(F.col("month").between(1, 12))
-    yearly = on_grid.groupBy("fips", "year").agg(F.sum(TOTAL).alias(TOTAL))
-    cy = county_years(inputs)
-    joined = cy.join(yearly, ["fips", "year"], "left").fillna(0, subset=[TOTAL])
+    yearly = grid_opioid_counts(inputs).groupBy("fips", "year").agg(F.sum(TOTAL).alias(TOTAL))
+    joined = pn.counties(inputs).select("fips", "state").join(yearly, "fips", "inner")
     with_pop = attach_population(joined, inputs.population, inputs.state_codes)
     return with_pop.select("fips", "year", TOTAL, "poptot", rate(TOTAL).alias("death_rate"))
 
@@ -74,17 +75,12 @@ def drug_records(inputs: MortalityInputs) -> DataFrame:
     One scan and one screen serve both drug classes; a line in both cohorts
     is one record with both flags true.
     """
-    underlying = inputs.codes(UNDERLYING)
-    opioid = inputs.codes(OPIOID)
-    benzo = inputs.codes(BENZODIAZEPINE)
-    lines = candidate_lines(inputs.death_lines)
-    flagged = (lines.where(co.underlying_match(underlying)
-                           & (co.contributing_match(opioid) | co.contributing_match(benzo)))
-               .withColumn("opioid_match", co.contributing_match(opioid))
-               .withColumn("benzo_match", co.contributing_match(benzo)))
-    screened = co.screen_records(flagged, inputs.state_codes, keep=("opioid_match", "benzo_match"))
-    return co.dedupe_lines(screened.select("file_name", "line_no", *PANEL_KEYS, "opioid_match",
-                                           "benzo_match"))
+    opioid = co.contributing_match(inputs.codes(OPIOID))
+    benzo = co.contributing_match(inputs.codes(BENZODIAZEPINE))
+    cohort = co.underlying_match(inputs.codes(UNDERLYING)) & (opioid | benzo)
+    flags = {"opioid_match": opioid, "benzo_match": benzo}
+    raw = pn.cohort_rows(pn.cohort_scan(inputs, cohort, flags))
+    return co.screen_fields(raw, inputs.state_codes, keep=tuple(flags))
 
 
 def national_monthly_series(spark: SparkSession, inputs: MortalityInputs) -> DataFrame:
@@ -146,9 +142,7 @@ def _code_counts(spark: SparkSession, inputs: MortalityInputs, field_name: str,
     """Per input year and code of ``code_set``: on-grid opioid deaths whose
     ``field_name`` field contains the code."""
     codes = inputs.codes(code_set)
-    cohort = pn.cohort_lines(inputs, OPIOID).withColumn(field_name, field(field_name))
-    screened = co.screen_records(cohort, inputs.state_codes, keep=(field_name,))
-    recs = co.dedupe_lines(screened.select("file_name", "line_no", *PANEL_KEYS, field_name))
+    recs = pn.screened_cohort(inputs, OPIOID, keep={field_name: field(field_name)})
     recs = co.on_spine(pn.counties(inputs), recs)
     wide = recs.groupBy("year").agg(*[
         F.count_if(contains_any(F.col(field_name), [c])).alias(f"_c{i}")
@@ -173,10 +167,10 @@ def underlying_code_counts(spark: SparkSession, inputs: MortalityInputs) -> Data
 def late_file_share(inputs: MortalityInputs) -> DataFrame:
     """Per year, the share of on-grid opioid deaths that landed after the year's
     first file."""
-    lines = candidate_lines(inputs.death_lines)
-    first = lines.groupBy("year").agg(F.min("file_modified").alias("first_landed"))
-    recs = co.on_spine(pn.counties(inputs), pn.valid_records(
-        inputs, OPIOID, keep=("file_modified",), columns=PANEL_KEYS))
+    scanned = pn.cohort_scan(inputs, pn.drug_cohort(inputs, OPIOID), every_line=("file_modified",))
+    first = scanned.groupBy("year").agg(F.min("file_modified").alias("first_landed"))
+    typed = co.screen_fields(pn.cohort_rows(scanned), inputs.state_codes, keep=("file_modified",))
+    recs = co.on_spine(pn.counties(inputs), typed)
     per_year = recs.join(first, "year", "inner").groupBy("year").agg(
         F.count(F.lit(1)).alias("deaths"),
         F.count_if(F.col("file_modified") > F.col("first_landed")).alias("late_deaths"))
@@ -214,7 +208,7 @@ def approx_counties_with_deaths(spark: SparkSession, inputs: MortalityInputs,
     one HyperLogLog sketch per task and month, merged after one small
     shuffle. Months without deaths get 0.
     """
-    recs = co.on_spine(pn.counties(inputs), pn.screened_records(inputs, OPIOID))
+    recs = co.on_spine(pn.counties(inputs), pn.screened_cohort(inputs, OPIOID))
     sketch = recs.groupBy("year", "month").agg(
         F.approx_count_distinct("fips", rsd).alias("counties"))
     grid = year_month_grid(spark, inputs.years)
@@ -224,6 +218,6 @@ def approx_counties_with_deaths(spark: SparkSession, inputs: MortalityInputs,
 
 def national_yearly_demographics(inputs: MortalityInputs, spec) -> DataFrame:
     """Per input year, national sums of every count column of a panel."""
-    records = pn.valid_records(inputs, spec.drug_set, columns=pn.LABEL_INPUTS)
-    grid = pn.grid_counts(inputs, records, spec.groups, spec.total)
+    grid = pn.grid_counts(inputs, pn.screened_cohort(inputs, spec.drug_set), spec.groups,
+                          spec.total)
     return grid.groupBy("year").agg(*[F.sum(c).alias(c) for c in spec.count_columns])

@@ -15,9 +15,10 @@ Everything after the aggregate is bounded by the spine (counties x years x
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mortality_panel.functions.layout import field
 from mortality_panel.functions.keys import PANEL_KEYS, fips_bymonth, rate, yearmonth
 from mortality_panel.operators import cohort as co
 from mortality_panel.operators import crosstab as ct
@@ -27,6 +28,7 @@ from mortality_panel.operators.population import attach_population
 from mortality_panel.plans.spec import PanelSpec
 from mortality_panel.sources.lookups import UNDERLYING, panel_counties
 from mortality_panel.sources.records import candidate_lines
+from mortality_panel.session import shared_dir
 from mortality_panel.sources.tables import MortalityInputs
 
 
@@ -54,6 +56,58 @@ def valid_records(inputs: MortalityInputs, drug_set: str, keep: tuple[str, ...]
     return co.dedupe_lines(screened)
 
 
+def drug_cohort(inputs: MortalityInputs, drug_set: str) -> Column:
+    """The line is in the cohort of one drug class."""
+    return co.underlying_match(inputs.codes(UNDERLYING)) & \
+        co.contributing_match(inputs.codes(drug_set))
+
+
+def cohort_scan(inputs: MortalityInputs, in_cohort: Column,
+                keep: dict[str, Column] | None = None,
+                every_line: tuple[str, ...] = ()) -> DataFrame:
+    """Cohort lines, each once, from one scan that also finds the input years.
+
+    Every input line passes through one projection: a cohort line keeps its
+    identity, its raw fields and the ``keep`` columns; any other line keeps
+    only its year (and the ``every_line`` columns). Removing repeated rows
+    drops copies of cohort lines and collapses the other lines to one row per
+    year and task (map-side).
+
+    The result is checkpointed to the cluster's shared checkpoint folder: it
+    is small next to the input (narrow cohort rows plus a few year rows),
+    it cuts the lineage back to the scan, and both the year list (collected
+    from it) and the counts read it, so the record table is scanned once.
+    The year list is stored on ``inputs``.
+
+    Returns every row: cohort lines with ``file_name, line_no, year`` and
+    their raw fields, and the year-only rows (``file_name`` NULL); see
+    :func:`cohort_rows`.
+    """
+    lines = candidate_lines(inputs.death_lines)
+    carried = {"file_name": F.col("file_name"), "line_no": F.col("line_no"),
+               **{n: field(n) for n in co.RECORD_FIELDS}, **(keep or {})}
+    staged = lines.select("year", *every_line,
+                          *[F.when(in_cohort, c).alias(n) for n, c in carried.items()])
+    shared_dir(staged.sparkSession)
+    once = staged.distinct().checkpoint(eager=True)
+    inputs.remember_years(once)
+    return once
+
+
+def cohort_rows(scanned: DataFrame) -> DataFrame:
+    """The cohort lines of a :func:`cohort_scan` result (year-only rows dropped)."""
+    return scanned.where(F.col("file_name").isNotNull())
+
+
+def screened_cohort(inputs: MortalityInputs, drug_set: str, keep: dict[str, Column] | None = None) -> DataFrame:
+    """Typed, screened records of one drug cohort, each line once (one scan).
+
+    ``keep`` adds columns computed from the line (kept on cohort lines).
+    """
+    raw = cohort_rows(cohort_scan(inputs, drug_cohort(inputs, drug_set), keep))
+    return co.screen_fields(raw, inputs.state_codes, keep=tuple(keep or ()))
+
+
 def counties(inputs: MortalityInputs) -> DataFrame:
     return panel_counties(inputs.county_codes)
 
@@ -120,7 +174,7 @@ def assemble_panel(spine_df: DataFrame, counts: DataFrame | None, inputs: Mortal
 
 def build_panel(inputs: MortalityInputs, spec: PanelSpec) -> DataFrame:
     """The county-month panel of ``spec`` over all input years."""
-    records = valid_records(inputs, spec.drug_set, columns=LABEL_INPUTS)
+    records = screened_cohort(inputs, spec.drug_set)
     counts = grid_counts(inputs, records, spec.groups, spec.total)
     panel = with_grid_attributes(counts, inputs)
     if spec.population:

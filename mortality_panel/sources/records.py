@@ -94,8 +94,13 @@ def input_years(death_lines: DataFrame) -> list[int]:
     Only ``file_name`` and ``line`` are read; no copy removal is needed for a
     set of years.
     """
-    years = (candidate_lines(death_lines).where(F.col("year").isNotNull())
-             .select("year").distinct().limit(MAX_YEARS + 1).collect())
+    return distinct_years(candidate_lines(death_lines))
+
+
+def distinct_years(lines: DataFrame) -> list[int]:
+    """Distinct non-null values of the ``year`` column, ascending, bounded."""
+    years = (lines.where(F.col("year").isNotNull()).select("year").distinct()
+             .limit(MAX_YEARS + 1).collect())
     if len(years) > MAX_YEARS:
         raise ValueError("more distinct years than a four-digit year allows")
     return sorted(r["year"] for r in years)

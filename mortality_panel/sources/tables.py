@@ -57,8 +57,16 @@ class MortalityInputs:
 
     @cached_property
     def years(self) -> list[int]:
+        """Years of the input lines (reads file names and lines)."""
         return records.input_years(self.death_lines)
 
+    def remember_years(self, lines: DataFrame) -> None:
+        """Take the input years from ``lines``, a small table with a ``year``
+        column for every input line's year (e.g. a checkpointed scan result),
+        instead of scanning the record table for them."""
+        if "years" not in self.__dict__:
+            self.__dict__["years"] = records.distinct_years(lines)
+
     @property
     def population(self) -> DataFrame:
         if self.county_population is None:
