@@ -76,7 +76,7 @@ def check_panels(inputs: MortalityInputs, fail: bool = True) -> DataFrame:
     a job that materialises it fails instead of publishing broken panels.
     """
     specs = [sp.OPIOID_COUNTY_MONTH, sp.OPIOID_RATE, sp.BENZO, sp.BENZO_EXCLUSIVE]
-    panels = {s: pn.build_panel(inputs, s) for s in specs}
+    panels = pn.build_panels(inputs, specs)
     expected = pn.counties(inputs).count() * len(inputs.years) * 12
 
     per_law: dict[str, list[DataFrame]] = {law: [] for law in LAWS}

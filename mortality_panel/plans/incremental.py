@@ -171,19 +171,29 @@ def resumable_build(inputs: MortalityInputs, spec: PanelSpec, root: str, fmt: st
 
     Years already committed are skipped; a year whose commit did not finish
     is rebuilt in full into a fresh folder. Readers see committed years only.
+    The records are scanned once per run (into the shared checkpoint folder),
+    and each remaining year is counted and committed from that checkpoint.
     ``stop_after`` ends the run after that many new commits (to exercise a
     restart).
     """
     spark = inputs.death_lines.sparkSession
     done = pf.committed(spark, root)
-    built = 0
-    for year in inputs.years:
-        if _year_part(year) in done:
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
-        one_year = inputs.with_death_lines(
-            inputs.death_lines.where(year_from_file_name() == F.lit(int(year))))
-        pf.write_committed(pn.build_panel(one_year, spec), root, _year_part(year), fmt)
-        built += 1
+    todo = [y for y in inputs.years if _year_part(y) not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if todo:
+        records = pn.screened_cohort(inputs, spec.drug_set)
+        for year in todo:
+            one_year = _single_year(inputs, year)
+            year_records = records.where(F.col("year") == F.lit(int(year)))
+            pf.write_committed(pn.build_panel(one_year, spec, year_records), root,
+                               _year_part(year), fmt)
     return read_yearly(spark, root, inputs.years, spec, fmt)
+
+
+def _single_year(inputs: MortalityInputs, year: int) -> MortalityInputs:
+    """The inputs restricted to one known input year (no scan needed)."""
+    one = inputs.with_death_lines(
+        inputs.death_lines.where(year_from_file_name() == F.lit(int(year))))
+    one.__dict__["years"] = [int(year)]
+    return one

@@ -26,7 +26,7 @@ from mortality_panel.operators.geography import (county_month_keys, county_month
                                                  state_codes_by_name)
 from mortality_panel.operators.population import attach_population
 from mortality_panel.plans.spec import PanelSpec
-from mortality_panel.sources.lookups import UNDERLYING, panel_counties
+from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID, UNDERLYING, panel_counties
 from mortality_panel.sources.records import candidate_lines
 from mortality_panel.session import shared_dir
 from mortality_panel.sources.tables import MortalityInputs
@@ -83,15 +83,23 @@ def cohort_scan(inputs: MortalityInputs, in_cohort: Column,
     their raw fields, and the year-only rows (``file_name`` NULL); see
     :func:`cohort_rows`.
     """
+    staged = cohort_stage(inputs, in_cohort, keep, every_line)
+    shared_dir(staged.sparkSession)
+    once = staged.checkpoint(eager=True)
+    inputs.remember_years(once)
+    return once
+
+
+def cohort_stage(inputs: MortalityInputs, in_cohort: Column,
+                 keep: dict[str, Column] | None = None,
+                 every_line: tuple[str, ...] = ()) -> DataFrame:
+    """The lazy plan that :func:`cohort_scan` checkpoints."""
     lines = candidate_lines(inputs.death_lines)
     carried = {"file_name": F.col("file_name"), "line_no": F.col("line_no"),
                **{n: field(n) for n in co.RECORD_FIELDS}, **(keep or {})}
     staged = lines.select("year", *every_line,
                           *[F.when(in_cohort, c).alias(n) for n, c in carried.items()])
-    shared_dir(staged.sparkSession)
-    once = staged.distinct().checkpoint(eager=True)
-    inputs.remember_years(once)
-    return once
+    return staged.distinct()
 
 
 def cohort_rows(scanned: DataFrame) -> DataFrame:
@@ -172,9 +180,18 @@ def assemble_panel(spine_df: DataFrame, counts: DataFrame | None, inputs: Mortal
     return panel.select(*spec.columns)
 
 
-def build_panel(inputs: MortalityInputs, spec: PanelSpec) -> DataFrame:
-    """The county-month panel of ``spec`` over all input years."""
-    records = screened_cohort(inputs, spec.drug_set)
+DRUG_FLAGS = {OPIOID: "opioid_match", BENZODIAZEPINE: "benzo_match"}
+
+
+def build_panel(inputs: MortalityInputs, spec: PanelSpec,
+                records: DataFrame | None = None) -> DataFrame:
+    """The county-month panel of ``spec`` over all input years.
+
+    ``records`` are screened records of the spec's cohort when already at
+    hand (see :func:`screened_drugs`); by default they come from one scan.
+    """
+    if records is None:
+        records = screened_cohort(inputs, spec.drug_set)
     counts = grid_counts(inputs, records, spec.groups, spec.total)
     panel = with_grid_attributes(counts, inputs)
     if spec.population:
@@ -184,6 +201,28 @@ def build_panel(inputs: MortalityInputs, spec: PanelSpec) -> DataFrame:
     return panel.select(*spec.columns)
 
 
+def screened_drugs(inputs: MortalityInputs, drug_sets: tuple[str, ...] = (OPIOID, BENZODIAZEPINE)
+                   ) -> DataFrame:
+    """Screened records of several drug cohorts from one scan, with a flag per
+    drug class (``opioid_match``, ``benzo_match``); a line in two cohorts is one
+    record with both flags."""
+    flags = {DRUG_FLAGS[d]: co.contributing_match(inputs.codes(d)) for d in drug_sets}
+    any_drug = None
+    for flag in flags.values():
+        any_drug = flag if any_drug is None else any_drug | flag
+    cohort = co.underlying_match(inputs.codes(UNDERLYING)) & any_drug
+    raw = cohort_rows(cohort_scan(inputs, cohort, flags))
+    return co.screen_fields(raw, inputs.state_codes, keep=tuple(flags))
+
+
+def build_panels(inputs: MortalityInputs, specs) -> dict:
+    """Several panels from one scan and one de-duplication of the records."""
+    drugs = tuple(dict.fromkeys(s.drug_set for s in specs))
+    records = screened_drugs(inputs, drugs)
+    return {s: build_panel(inputs, s, records.where(F.col(DRUG_FLAGS[s.drug_set])))
+            for s in specs}
+
+
 def sort_panel(panel: DataFrame) -> DataFrame:
     """Published order: ascending fips, year, month, compared as numbers."""
     return panel.orderBy(*[F.col(k).asc() for k in PANEL_KEYS])
