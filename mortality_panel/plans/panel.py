@@ -26,7 +26,7 @@ from mortality_panel.operators.geography import (county_month_keys, county_month
                                                  state_codes_by_name)
 from mortality_panel.operators.population import attach_population
 from mortality_panel.plans.spec import PanelSpec
-from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID, UNDERLYING, panel_counties
+from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID, UNDERLYING
 from mortality_panel.sources.records import candidate_lines
 from mortality_panel.session import shared_dir
 from mortality_panel.sources.tables import MortalityInputs
@@ -117,7 +117,8 @@ def screened_cohort(inputs: MortalityInputs, drug_set: str, keep: dict[str, Colu
 
 
 def counties(inputs: MortalityInputs) -> DataFrame:
-    return panel_counties(inputs.county_codes)
+    """The panel's counties (named, fips checked unique)."""
+    return inputs.counties
 
 
 def spine(inputs: MortalityInputs) -> DataFrame:

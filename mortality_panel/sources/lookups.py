@@ -92,6 +92,16 @@ def panel_counties(county_codes: DataFrame) -> DataFrame:
     return counted.where(checked.isNull()).drop("_copies")
 
 
+def checked_counties(county_codes: DataFrame) -> DataFrame:
+    """The named counties, after checking once (a small aggregate over the
+    lookup) that no fips repeats; plans using the result carry no check."""
+    named = county_codes.where(F.col("county").isNotNull()).select("fips", "county", "state")
+    repeated = named.groupBy("fips").count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise ValueError(f"duplicate county fips {repeated[0]['fips']}")
+    return named
+
+
 def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a county list CSV (``fips,county,state``, extra columns pass through)."""
     df = spark.read.option("header", True).csv(path)

@@ -45,8 +45,12 @@ class MortalityInputs:
 
     def with_death_lines(self, death_lines: DataFrame) -> MortalityInputs:
         """The same lookups over other record lines (a subset of files, a year)."""
-        return MortalityInputs(death_lines, self.state_codes, self.county_codes,
-                               self.icd_code_sets, self.county_population)
+        other = MortalityInputs(death_lines, self.state_codes, self.county_codes,
+                                self.icd_code_sets, self.county_population)
+        for name in ("code_sets", "counties"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
 
     @cached_property
     def code_sets(self) -> dict[str, tuple[str, ...]]:
@@ -55,6 +59,11 @@ class MortalityInputs:
     def codes(self, code_set: str) -> tuple[str, ...]:
         return lookups.require_code_set(self.code_sets, code_set)
 
+    @cached_property
+    def counties(self) -> DataFrame:
+        """Named counties (the grid's geography), checked for repeated fips."""
+        return lookups.checked_counties(self.county_codes)
+
     @cached_property
     def years(self) -> list[int]:
         """Years of the input lines (reads file names and lines)."""
