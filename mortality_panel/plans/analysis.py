@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mortality_panel.functions.codes import contains_any
@@ -18,7 +18,7 @@ from mortality_panel.functions.keys import PANEL_KEYS, rate
 from mortality_panel.functions.layout import field
 from mortality_panel.operators import cohort as co
 from mortality_panel.operators import crosstab as ct
-from mortality_panel.operators.geography import densify
+from mortality_panel.operators.geography import densify, state_codes_by_name
 from mortality_panel.operators.population import attach_population
 from mortality_panel.plans import panel as pn
 from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID, UNDERLYING
@@ -54,12 +54,102 @@ def densified_totals(inputs: MortalityInputs) -> DataFrame:
     return pn.with_grid_attributes(grid_opioid_counts(inputs), inputs)
 
 
-def annual_county_death_rate(inputs: MortalityInputs) -> DataFrame:
-    """Deaths, population and rate per county and input year."""
+def annual_county_deaths(inputs: MortalityInputs) -> DataFrame:
+    """(fips, state, year, deaths, poptot) for every named county and input year."""
     yearly = grid_opioid_counts(inputs).groupBy("fips", "year").agg(F.sum(TOTAL).alias(TOTAL))
     joined = pn.counties(inputs).select("fips", "state").join(yearly, "fips", "inner")
-    with_pop = attach_population(joined, inputs.population, inputs.state_codes)
-    return with_pop.select("fips", "year", TOTAL, "poptot", rate(TOTAL).alias("death_rate"))
+    return attach_population(joined, inputs.population, inputs.state_codes)
+
+
+def annual_county_death_rate(inputs: MortalityInputs) -> DataFrame:
+    """Deaths, population and rate per county and input year."""
+    return annual_county_deaths(inputs).select("fips", "year", TOTAL, "poptot",
+                                               rate(TOTAL).alias("death_rate"))
+
+
+# Rates are published per 100,000 people.
+PER_100K = 100_000.0
+# Standard normal quantile of a two-sided 95% interval.
+Z_95 = 1.959963984540054
+# Rates on fewer deaths than this are flagged unreliable (the NCHS rule).
+RELIABLE_DEATHS = 20
+
+
+def _per_100k(count: Column) -> Column:
+    """``count`` per 100,000 of ``poptot``; NULL where population is 0."""
+    return F.when(F.col("poptot") != 0, count * F.lit(PER_100K) / F.col("poptot"))
+
+
+def _byar_factor(n: Column, sign: float) -> Column:
+    """Byar's cube-root factor 1 - 1/(9n) +- z/(3 sqrt n), cubed (NULL at n = 0)."""
+    a = (F.lit(1.0) - F.try_divide(F.lit(1.0), F.lit(9.0) * n)
+         + F.try_divide(F.lit(sign * Z_95), F.lit(3.0) * F.sqrt(n)))
+    return a * a * a
+
+
+def poisson_limits(deaths: str) -> tuple[Column, Column]:
+    """Approximate 95% Poisson limits of a death count (Byar's method).
+
+    Lower: n (1 - 1/(9n) - z/(3 sqrt n))^3, 0 when n is 0; upper: the same
+    with n + 1 and +z. Close to the exact gamma limits for every n, and a
+    closed form, so it stays a column expression.
+    """
+    n = F.col(deaths).cast("double")
+    m = n + F.lit(1.0)
+    lower = F.when(n == 0, F.lit(0.0)).otherwise(n * _byar_factor(n, -1.0))
+    upper = m * _byar_factor(m, 1.0)
+    return lower, upper
+
+
+def annual_county_rate_ci(inputs: MortalityInputs) -> DataFrame:
+    """Per county and input year: deaths, population, the rate per 100,000 with
+    its 95% confidence limits, and whether the rate rests on too few deaths to
+    be reliable. Small counties get wide intervals instead of misleading rates."""
+    annual = annual_county_deaths(inputs)
+    lower, upper = poisson_limits(TOTAL)
+    return annual.select(
+        "fips", "year", TOTAL, "poptot",
+        _per_100k(F.col(TOTAL).cast("double")).alias("rate_per_100k"),
+        _per_100k(lower).alias("ci_lower"), _per_100k(upper).alias("ci_upper"),
+        (F.col(TOTAL) < RELIABLE_DEATHS).alias("unreliable"))
+
+
+# Counts from 1 to 9 are withheld from public tables (small-cell rule).
+SMALL_CELL = (1, 9)
+
+
+def suppress_small_cells(panel: DataFrame, spec) -> DataFrame:
+    """The panel with every count from 1 to 9 replaced by NULL, and the rate
+    withheld where the total is withheld. Zeros and larger counts stay."""
+    lo, hi = SMALL_CELL
+
+    def shown(c: str) -> Column:
+        return ~F.col(c).between(lo, hi)
+
+    out = [F.col(c) for c in spec.key_columns]
+    out += [F.when(shown(c), F.col(c)).alias(c) for c in spec.count_columns]
+    if spec.population:
+        out.append(F.col("poptot"))
+    if spec.rate:
+        out.append(F.when(shown(spec.total), F.col("death_rate")).alias("death_rate"))
+    return panel.select(*out)
+
+
+def state_year_death_rate(inputs: MortalityInputs) -> DataFrame:
+    """Per state of the county list and input year: deaths, the population of
+    the state's counties, how many counties have no population, and the rate
+    per 100,000. State codes come from the crosswalk by exact name (NULL when
+    the name is not listed)."""
+    annual = annual_county_deaths(inputs)
+    per_state = annual.groupBy("state", "year").agg(
+        F.sum(TOTAL).alias(TOTAL), F.sum("poptot").alias("poptot"),
+        F.count(F.lit(1)).alias("counties"),
+        F.count_if(F.col("poptot") == 0).alias("counties_without_population"))
+    codes = state_codes_by_name(inputs.state_codes)
+    return per_state.join(codes, "state", "left").select(
+        "state", "state_fips", "state_abbr", "year", TOTAL,
+        F.col("poptot").alias("population"), "counties", "counties_without_population",
+        _per_100k(F.col(TOTAL).cast("double")).alias("rate_per_100k"))
 
 
 def state_month_totals(inputs: MortalityInputs) -> DataFrame:

@@ -286,6 +286,22 @@ def annual_county_death_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.annual_county_death_rate(_inputs(spark, tables_dir))
 
 
+def annual_county_rate_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual county rates per 100,000 with 95% Poisson limits and a reliability flag."""
+    return an.annual_county_rate_ci(_inputs(spark, tables_dir))
+
+
+def state_year_death_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opioid deaths, population and rate per 100,000 per state and year."""
+    return an.state_year_death_rate(_inputs(spark, tables_dir))
+
+
+def suppressed_rate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The opioid rate panel for public release: counts 1-9 and their rates withheld."""
+    panel = pn.build_panel(_inputs(spark, tables_dir), sp.OPIOID_RATE)
+    return an.suppress_small_cells(panel, sp.OPIOID_RATE)
+
+
 def state_month_opioid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.state_month_totals(_inputs(spark, tables_dir))
 
