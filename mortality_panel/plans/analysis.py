@@ -306,6 +306,26 @@ def approx_counties_with_deaths(spark: SparkSession, inputs: MortalityInputs,
         .select("year", "month", "counties")
 
 
+def annual_county_panel(inputs: MortalityInputs, spec) -> DataFrame:
+    """Per named county and input year: every count column of ``spec`` summed
+    over the twelve grid months, the county's state codes, its annual
+    population and the annual death rate.
+
+    The sums run over the densified grid, so a county-year has the same
+    deaths as its twelve monthly rows (records with impossible months are
+    not counted), and the work after the record count is bounded by
+    counties x years.
+    """
+    grid = pn.grid_counts(inputs, pn.screened_cohort(inputs, spec.drug_set), spec.groups,
+                          spec.total)
+    yearly = grid.groupBy("fips", "year").agg(*[F.sum(c).alias(c) for c in spec.count_columns])
+    named = pn.counties(inputs).select("fips", "county", "state").join(yearly, "fips", "inner")
+    with_pop = attach_population(named, inputs.population, inputs.state_codes)
+    out = with_pop.join(state_codes_by_name(inputs.state_codes), "state", "left")
+    return out.select("fips", "county", "state", "state_fips", "state_abbr", "year",
+                      *spec.count_columns, "poptot", rate(spec.total).alias("death_rate"))
+
+
 def national_yearly_demographics(inputs: MortalityInputs, spec) -> DataFrame:
     """Per input year, national sums of every count column of a panel."""
     grid = pn.grid_counts(inputs, pn.screened_cohort(inputs, spec.drug_set), spec.groups,

@@ -296,6 +296,11 @@ def state_year_death_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.state_year_death_rate(_inputs(spark, tables_dir))
 
 
+def annual_county_opioid_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The opioid rate panel summed to county-years: every group, population, annual rate."""
+    return an.annual_county_panel(_inputs(spark, tables_dir), sp.OPIOID_RATE)
+
+
 def suppressed_rate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The opioid rate panel for public release: counts 1-9 and their rates withheld."""
     panel = pn.build_panel(_inputs(spark, tables_dir), sp.OPIOID_RATE)
