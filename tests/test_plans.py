@@ -59,3 +59,21 @@ def test_several_panels_share_one_scan(inputs):
     assert all("death_lines.parquet" not in t for t in texts)
     rdds = {re.search(r"Scan ExistingRDD[^\n]*", t).group(0).split("[")[0] for t in texts}
     assert len(rdds) == 1
+
+
+def test_grid_and_analysis_plans_have_no_cross_join(inputs):
+    from mortality_panel.plans import analysis
+
+    spark = inputs.death_lines.sparkSession
+    plans = [panel.build_panel(inputs, spec.OPIOID_RATE),
+             analysis.annual_county_rate_ci(inputs),
+             analysis.state_year_death_rate(inputs),
+             analysis.annual_county_panel(inputs, spec.OPIOID_RATE),
+             analysis.rolling_12_month_deaths(inputs),
+             analysis.top_counties_by_year(inputs),
+             analysis.drug_co_involvement(inputs),
+             analysis.national_monthly_series(spark, inputs)]
+    for df in plans:
+        text = plan_text(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, text
+        assert not any(node in text for node in PYTHON_NODES)
