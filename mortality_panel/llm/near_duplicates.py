@@ -25,7 +25,9 @@ from mortality_panel.llm.common import read_table, ship_package, stored
 WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 40, 4
-COLUMNS = 64
+# Rounds that compare documents with one centre per bucket before groups are compared.
+CENTER_ROUNDS = 3
+COLUMNS = 256  # a power of two
 _TEXT_BLOCK = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -87,7 +89,7 @@ def _sketch(own: np.ndarray) -> tuple[int, list[int], list[int]]:
     for part in least.reshape(BANDS, ROWS).T:
         key = _mixed(key * np.uint64(_BASE) + part)
     return (int(_mixed(own).sum().view(np.int64)), key.view(np.int64),
-            np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=COLUMNS).astype(np.int32))
+            np.bincount((own >> np.uint64(65 - COLUMNS.bit_length())).astype(np.int64), minlength=COLUMNS).astype(np.int32))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -148,6 +150,30 @@ def _overlap(x: Column, y: Column) -> Column:
     return F.aggregate(F.zip_with(x, y, lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
 
 
+def _group_rows(heads: DataFrame) -> DataFrame:
+    """The token-group matrix: per component its smallest set and largest column counts.
+
+    Members are first merged where they lie, so a component of any size reaches its
+    last task as one row per batch.
+    """
+    kind = "component long, least long, columns array<int>"
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("component")
+        ids, first = np.unique(frame["component"].to_numpy(), return_index=True)
+        matrix = np.stack(frame["columns"].to_list())
+        return pd.DataFrame({"component": ids, "least": np.minimum.reduceat(frame["least"].to_numpy(), first),
+                             "columns": list(np.maximum.reduceat(matrix, first))})
+
+    def merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                yield merge(frame)
+
+    return heads.select("component", "least", "columns").mapInPandas(merged, kind) \
+        .groupBy("component").applyInPandas(merge, kind)
+
+
 def _qualifying(groups: DataFrame) -> DataFrame:
     """Pairs of groups in a bucket whose bound reaches the threshold."""
     def bound(frame: pd.DataFrame) -> pd.DataFrame:
@@ -156,15 +182,14 @@ def _qualifying(groups: DataFrame) -> DataFrame:
         matrix = np.stack(frame["columns"].to_list()).astype(np.int32)
         a, b = [], []
         for k in range(len(frame) - 1):
-            most = np.minimum(matrix[k], matrix[k + 1:]).sum(axis=1)
+            most = np.minimum(matrix[k], matrix[k + 1:]).sum(axis=1, dtype=np.int64)
             # shared >= p * union means shared * (100 + p) >= p * (sum of both sizes)
             hit = np.flatnonzero((100 + PERCENT) * most >= PERCENT * (least[k] + least[k + 1:]))
             a.append(np.full(len(hit), ids[k]))
             b.append(ids[k + 1:][hit])
-        return pd.DataFrame({"key": frame["key"].iloc[0], "first": np.concatenate(a),
-                             "second": np.concatenate(b)})
+        return pd.DataFrame({"first": np.concatenate(a), "second": np.concatenate(b)})
 
-    return groups.groupBy("key").applyInPandas(bound, "key long, first long, second long")
+    return groups.groupBy("key").applyInPandas(bound, "first long, second long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,8 +206,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = stored(found.where("n > 0").join(member, ["same", "n"]).where("doc_id = member")
                    .select("doc_id", "n", "keys", "columns").dropDuplicates(["doc_id"]), "set-heads")
     keyed = heads.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")) \
-        .where("center < last").select("key", "center")
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")) \
+        .where("x < y").select("key")
     met = stored(keyed.join(shared, "key"), "buckets")
 
     # The sets of documents that meet another one, computed once for both rounds.
@@ -196,34 +221,47 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id")
                   .mapInPandas(exact, "doc_id long, own binary").dropDuplicates(["doc_id"]), "sets")
 
-    # First round: each document with the bucket centre that it meets most often.
-    nearest = met.where("doc_id != center").groupBy("doc_id", "center") \
-        .agg(F.count(F.lit(1)).alias("times")) \
-        .groupBy("doc_id").agg(F.max(F.struct("times", (-F.col("center")).alias("center"))).alias("best"))
-    star = nearest.select(F.col("doc_id").alias("a"), (-F.col("best.center")).alias("b"))
-    links = stored(_linked(sets, star), "star-links")
-    grouped = components(links)
-
-    # Second round: groups that still meet in a bucket, opened where the bound allows.
-    members = stored(met.join(grouped, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+    # Each document is compared with the centre that it meets most often, so a
+    # large group of copies grows together without comparing all its pairs.
+    links, members = None, met.withColumn("component", F.col("doc_id"))
+    for turn in range(CENTER_ROUNDS):
+        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        centers = members.groupBy("key").agg(F.min_by("doc_id", order).alias("center"),
+                                             F.min_by("component", order).alias("_group"))
+        nearest = members.join(centers, "key").where("component != _group") \
+            .groupBy("doc_id", "center").agg(F.count(F.lit(1)).alias("times")) \
+            .groupBy("doc_id").agg(F.max(F.struct("times", "center")).alias("best"))
+        found_links = _linked(sets, nearest.select(F.col("doc_id").alias("a"), F.col("best.center").alias("b")))
+        links = stored(found_links if links is None else links.union(found_links), "center-links")
+        grouped = components(links)
+        members = stored(met.join(grouped, "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+
+    # Groups that still meet in a bucket are opened where the bound allows.
     several = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("key")
     open_buckets = stored(members.join(several, "key"), "open-buckets")
-    matrix = heads.join(grouped, "doc_id", "left") \
-        .groupBy(F.coalesce("component", "doc_id").alias("component")) \
-        .agg(F.min("n").alias("least"), *[F.max(F.get("columns", F.lit(k))).alias(f"c{k}")
-                                          for k in range(COLUMNS)]) \
-        .select("component", "least", F.array(*[f"c{k}" for k in range(COLUMNS)]).alias("columns"))
-    pairs = _qualifying(open_buckets.select("key", "component").distinct().join(matrix, "component"))
-    side = open_buckets.select("key", "component", "doc_id")
-    opened = pairs.join(side.toDF("key", "first", "a"), ["key", "first"]) \
-        .join(side.toDF("key", "second", "b"), ["key", "second"]).select("a", "b").distinct()
-    shape = heads.select("doc_id", "n", "columns")
-    likely = opened.join(shape.toDF("a", "n_a", "columns_a"), "a") \
-        .join(shape.toDF("b", "n_b", "columns_b"), "b") \
-        .where((100 + PERCENT) * _overlap(F.col("columns_a"), F.col("columns_b"))
-               >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    grown = heads.join(grouped, "doc_id", "left").select(
+        F.coalesce("component", "doc_id").alias("component"), F.col("n").alias("least"), "columns")
+    single = grown.join(grouped.select("component").distinct(), "component", "left_anti")
+    several_rows = _group_rows(grown.join(grouped.select("component").distinct(), "component", "left_semi"))
+    matrix = single.unionByName(several_rows)
+    pairs = stored(_qualifying(open_buckets.select("key", "component").distinct()
+                               .join(matrix, "component")), "open-groups")
+    side = open_buckets.select("component", "doc_id").distinct().join(heads.drop("keys"), "doc_id") \
+        .select("component", "doc_id", "n", "columns")
+    # The larger group comes second: its members are matched inside the last join,
+    # where the bound between single documents decides at once.
+    size = side.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    sized = pairs.join(size.toDF("first", "n_first"), "first").join(size.toDF("second", "n_second"), "second")
+    swap = F.col("n_first") > F.col("n_second")
+    ordered = sized.select(F.when(swap, F.col("second")).otherwise(F.col("first")).alias("small"),
+                           F.when(swap, F.col("first")).otherwise(F.col("second")).alias("large"))
+    near = (100 + PERCENT) * _overlap(F.col("columns_a"), F.col("columns_b")) \
+        >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    likely = ordered.join(side.toDF("small", "a", "n_a", "columns_a"), "small") \
+        .join(side.toDF("group", "b", "n_b", "columns_b"), (F.col("large") == F.col("group")) & near) \
+        .select("a", "b")
     more = stored(_linked(sets, likely), "group-links")
     final = grouped if more.isEmpty() else components(links.union(more))
 
