@@ -55,7 +55,7 @@ class TextEncoder:
         return [ids for k in range(0, len(texts), 500) for ids in self._encode(texts[k:k + 500])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.first) + len(self.later) > REMEMBERED:
+        if max(len(self.first), len(self.later)) > REMEMBERED:
             self.first.clear()
             self.later.clear()
         cut = [(t or "").split(" ") for t in texts]
