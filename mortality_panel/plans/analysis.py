@@ -71,7 +71,7 @@ def annual_county_death_rate(inputs: MortalityInputs) -> DataFrame:
 PER_100K = 100_000.0
 # Standard normal quantile of a two-sided 95% interval.
 Z_95 = 1.959963984540054
-# Rates on fewer deaths than this are flagged unreliable (the NCHS rule).
+# Rates on fewer deaths than this are flagged unreliable (the usual rule for vital statistics).
 RELIABLE_DEATHS = 20
 
 
@@ -261,7 +261,8 @@ def late_file_share(inputs: MortalityInputs) -> DataFrame:
     first = scanned.groupBy("year").agg(F.min("file_modified").alias("first_landed"))
     typed = co.screen_fields(pn.cohort_rows(scanned), inputs.state_codes, keep=("file_modified",))
     recs = co.on_spine(pn.counties(inputs), typed)
-    per_year = recs.join(first, "year", "inner").groupBy("year").agg(
+    # One row per year: always small enough to send to every executor.
+    per_year = recs.join(F.broadcast(first), "year", "inner").groupBy("year").agg(
         F.count(F.lit(1)).alias("deaths"),
         F.count_if(F.col("file_modified") > F.col("first_landed")).alias("late_deaths"))
     out = first.where(F.col("year").isNotNull()).join(per_year, "year", "left") \

@@ -72,8 +72,8 @@ def race_sex_mismatches(benzo: DataFrame, exclusive: DataFrame) -> DataFrame:
 def check_panels(inputs: MortalityInputs, fail: bool = True) -> DataFrame:
     """One row per law with its number of violations over the four panels.
 
-    With ``fail`` the returned DataFrame raises when any law is violated, so
-    a job that materialises it fails instead of publishing broken panels.
+    The laws are evaluated at once, a row each; with ``fail`` a violation raises,
+    so a job stops before it publishes broken panels.
     """
     specs = [sp.OPIOID_COUNTY_MONTH, sp.OPIOID_RATE, sp.BENZO, sp.BENZO_EXCLUSIVE]
     panels = pn.build_panels(inputs, specs)
@@ -97,8 +97,8 @@ def check_panels(inputs: MortalityInputs, fail: bool = True) -> DataFrame:
         rows.append(parts.agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("long")
                               .alias("violations")).select(F.lit(law).alias("law"), "violations"))
     result = reduce(DataFrame.unionAll, rows)
-    if fail:
-        broken = F.raise_error(F.concat(F.lit("panel law violated: "), F.col("law")))
-        result = result.select("law", F.when(F.col("violations") > 0, broken.cast("long"))
-                               .otherwise(F.col("violations")).alias("violations"))
-    return result
+    found = result.collect()
+    broken = [f"{r['law']} ({r['violations']})" for r in found if r["violations"]]
+    if fail and broken:
+        raise ValueError("panel laws violated: " + ", ".join(broken))
+    return result.sparkSession.createDataFrame(found, result.schema)

@@ -21,15 +21,16 @@ from mortality_panel.sources.tables import MortalityInputs
 
 
 def _year_part(year: int) -> str:
-    return f"year={int(year)}"
+    return f"panel_year={int(year)}"
 
 
 # ------------------------------------------------------------------ yearly outputs
 
 def write_yearly(panel: DataFrame, root: str, years: list[int], fmt: str = "csv") -> None:
-    """Write one committed output per year; a rerun of a year supersedes it."""
-    for year in years:
-        pf.write_committed(panel.where(F.col("year") == int(year)), root, _year_part(year), fmt)
+    """Write one output per year, all in one job; a rerun of a year supersedes it."""
+    dated = panel.where(F.col("year").isin(list(years))).withColumn("panel_year", F.col("year"))
+    pf.write_parts(dated.repartition("panel_year"), root, "panel_year",
+                   [_year_part(y) for y in years], fmt)
 
 
 def read_yearly(spark, root: str, years: list[int], spec: PanelSpec, fmt: str = "csv") -> DataFrame:

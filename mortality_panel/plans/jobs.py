@@ -46,7 +46,7 @@ def input_file_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every input line cut into its raw fixed-width fields, untrimmed."""
-    return parse_fields(records.record_lines(_inputs(spark, tables_dir).death_lines))
+    return parse_fields(records.candidate_lines(_inputs(spark, tables_dir).death_lines)).distinct()
 
 
 def cause_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def flag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def code_set_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ICD-10 code lists, validated (no empty set, no blank code)."""
     inp = _inputs(spark, tables_dir)
-    inp.code_sets  # validates every set before the table is used
+    for name in lookups.CODE_SETS:
+        inp.codes(name)
     return lookups.code_set_members(inp.icd_code_sets)
 
 
@@ -238,26 +239,31 @@ def population_join_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ panels
 
+def _published(spark: SparkSession, tables_dir: str, panel: str) -> DataFrame:
+    """Write a panel per input year and combined, and return the combined output."""
+    return incremental.yearly_append(_inputs(spark, tables_dir), panel, new_work_dir(spark, "panel"))
+
+
 def opioid_county_month_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opioid deaths by race, Hispanic origin and age on every county-month."""
-    return pn.build_panel(_inputs(spark, tables_dir), sp.OPIOID_COUNTY_MONTH)
+    return _published(spark, tables_dir, sp.OPIOID_COUNTY_MONTH)
 
 
 def county_month_totals_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pn.sort_panel(opioid_county_month_panel(spark, tables_dir))
+    return pn.sort_panel(pn.build_panel(_inputs(spark, tables_dir), sp.OPIOID_COUNTY_MONTH))
 
 
 def opioid_rate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opioid deaths by every group, with population and the monthly rate."""
-    return pn.build_panel(_inputs(spark, tables_dir), sp.OPIOID_RATE)
+    return _published(spark, tables_dir, sp.OPIOID_RATE)
 
 
 def benzo_county_month_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pn.build_panel(_inputs(spark, tables_dir), sp.BENZO)
+    return _published(spark, tables_dir, sp.BENZO)
 
 
 def benzo_exclusive_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pn.build_panel(_inputs(spark, tables_dir), sp.BENZO_EXCLUSIVE)
+    return _published(spark, tables_dir, sp.BENZO_EXCLUSIVE)
 
 
 def yearly_panel_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Write rejected lines as a parquet table partitioned by reason; read it back."""
     spark = rejected.sparkSession
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def quality_report(inputs: MortalityInputs, drug_set: str, quarantine_path: str) -> DataFrame:

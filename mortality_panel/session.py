@@ -30,16 +30,24 @@ def local_session(app: str = "mortality_panel", cores: int | str = "*",
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder under
-    the system temp directory is made and set as the checkpoint folder.
+    When a local session names none, a fresh folder under the system temp
+    directory is made and set. On a cluster that folder would be seen by one
+    machine only, so there the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and not is_local(spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
     path = configured or tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path

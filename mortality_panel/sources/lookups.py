@@ -17,9 +17,7 @@ from mortality_panel.functions.codes import validate_codes
 UNDERLYING = "underlying"
 OPIOID = "opioid"
 BENZODIAZEPINE = "benzodiazepine"
-# Code lists are folded into the plan as literals; a longer list is not a
-# code set but a data table, and is refused.
-MAX_CODES = 10_000
+CODE_SETS = (UNDERLYING, OPIOID, BENZODIAZEPINE)
 
 
 # ---------------------------------------------------------------- code sets
@@ -35,9 +33,7 @@ def collect_code_sets(icd_code_sets: DataFrame) -> dict[str, tuple[str, ...]]:
     Empty sets and blank codes are rejected: an empty pattern would match
     every record.
     """
-    rows = code_set_members(icd_code_sets).limit(MAX_CODES + 1).collect()
-    if len(rows) > MAX_CODES:
-        raise ValueError(f"code sets hold more than {MAX_CODES} codes")
+    rows = code_set_members(icd_code_sets).collect()
     sets: dict[str, list[str]] = {}
     for row in rows:
         sets.setdefault(row["code_set"], []).append(row["icdcode"])

@@ -61,10 +61,20 @@ def write_part(df: DataFrame, root: str, part: str, fmt: str = "parquet") -> str
     return attempt
 
 
-def commit(spark: SparkSession, root: str, part: str, attempt: str) -> None:
-    """Make an attempt visible: append one row to the commit log."""
-    row = [(part, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append") \
+def write_parts(df: DataFrame, root: str, by: str, parts: Sequence[str], fmt: str) -> None:
+    """Write the parts ``<by>=<value>`` of ``df`` in one job and commit them together."""
+    attempt = new_attempt()
+    writer = df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(by, "attempt")
+    writer = writer.options(**CSV_WRITE_OPTIONS) if fmt == "csv" else writer
+    writer.format(fmt).save(f"{root}/data")
+    commit(df.sparkSession, root, parts, attempt)
+
+
+def commit(spark: SparkSession, root: str, parts: str | Sequence[str], attempt: str) -> None:
+    """Make an attempt visible: append one row per part to the commit log."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(p, attempt, now) for p in ([parts] if isinstance(parts, str) else parts)]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{root}/_commits")
 
 

@@ -28,9 +28,6 @@ from mortality_panel.functions.keys import year_from_file_name
 
 RECORD_SUFFIX = ".txt"
 LINE_COLUMNS = ("file_name", "line_no", "year", "line", "file_modified")
-# A year is four digits, so a record table has at most this many years;
-# the guard keeps the collected year list provably small.
-MAX_YEARS = 10_000
 
 
 def read_death_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +43,7 @@ def scan_record_files(spark: SparkSession, path: str, glob: str = "*" + RECORD_S
     A physical line is its own record, so ``line_no`` only has to be unique:
     it is a per-scan id, and whole lines are read (a tab is just a character).
     """
-    raw = spark.read.option("pathGlobFilter", glob).text(path)
+    raw = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(path)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -73,7 +70,7 @@ def candidate_lines(death_lines: DataFrame) -> DataFrame:
 
 def record_lines(death_lines: DataFrame) -> DataFrame:
     """Input lines, each (file_name, line_no) once, with the year of the file."""
-    return candidate_lines(death_lines).dropDuplicates(["file_name", "line_no"])
+    return candidate_lines(death_lines).distinct()
 
 
 def input_files(death_lines: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def input_files(death_lines: DataFrame) -> DataFrame:
 def input_years(death_lines: DataFrame) -> list[int]:
     """Distinct years of the input lines, ascending.
 
-    The result is one small integer per year (at most :data:`MAX_YEARS`), so it
+    The result is one small integer per year (a year has four digits), so it
     is safe to bring to the driver and fold into the spine as a literal list.
     Only ``file_name`` and ``line`` are read; no copy removal is needed for a
     set of years.
@@ -98,9 +95,6 @@ def input_years(death_lines: DataFrame) -> list[int]:
 
 
 def distinct_years(lines: DataFrame) -> list[int]:
-    """Distinct non-null values of the ``year`` column, ascending, bounded."""
-    years = (lines.where(F.col("year").isNotNull()).select("year").distinct()
-             .limit(MAX_YEARS + 1).collect())
-    if len(years) > MAX_YEARS:
-        raise ValueError("more distinct years than a four-digit year allows")
+    """Distinct non-null values of the ``year`` column, ascending."""
+    years = lines.where(F.col("year").isNotNull()).select("year").distinct().collect()
     return sorted(r["year"] for r in years)

@@ -7,11 +7,9 @@ by a streaming de-duplication on (file_name, line_no), and counts are kept by
 a streaming aggregation. The state store and the checkpoint make a restart
 resume without losing or recounting lines.
 
-The watermark on ``file_modified`` lets the de-duplication state expire: the
-source delivers files in landing order, and a copy always carries the
-landing time of its file, so once a landing time falls behind the watermark
-any further copy of its lines is late and is dropped, which still counts the
-line once.
+No line is ever too late: supplement files and backfills may land years after
+others, so the de-duplication keeps one small key per counted death instead of
+letting keys expire. A durable state store holds them off the executors' heap.
 
 Every batch publishes the complete current counts as a new committed attempt
 of one table (see :mod:`mortality_panel.sources.panel_files`); readers take the
@@ -26,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mortality_panel.functions.keys import PANEL_KEYS
 from mortality_panel.operators import cohort as co
+from mortality_panel.session import new_work_dir
 from mortality_panel.sources import panel_files as pf
 from mortality_panel.sources.lookups import OPIOID, UNDERLYING
 from mortality_panel.sources.records import candidate_lines
@@ -37,7 +36,7 @@ COUNT_COLUMNS = ("fips", "year", "month", "opioid_death")
 
 
 def opioid_counts_stream(spark: SparkSession, landing_dir: str, lookups: MortalityInputs,
-                         files_per_batch: int = 16, late_delay: str = "3650 days") -> DataFrame:
+                         files_per_batch: int = 16) -> DataFrame:
     """Streaming DataFrame of on-grid opioid deaths per county-month.
 
     ``lookups`` supplies the code sets, the crosswalk and the county list;
@@ -48,11 +47,10 @@ def opioid_counts_stream(spark: SparkSession, landing_dir: str, lookups: Mortali
               .parquet(landing_dir))
     lines = candidate_lines(landed)
     cohort = co.select_cohort(lines, lookups.codes(UNDERLYING), lookups.codes(OPIOID))
-    records = co.screen_records(cohort, lookups.state_codes, keep=("file_modified",))
+    records = co.screen_records(cohort, lookups.state_codes)
     counties = lookups.county_codes.where(F.col("county").isNotNull()).select("fips")
     on_grid = co.on_spine(counties, records)
-    once = (on_grid.withWatermark("file_modified", late_delay)
-            .dropDuplicates(["file_name", "line_no", "file_modified"]))
+    once = on_grid.dropDuplicates(["file_name", "line_no"])
     return once.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("opioid_death"))
 
 
@@ -80,3 +78,13 @@ def read_counts(spark: SparkSession, output_root: str) -> DataFrame:
     if COUNTS_PART not in latest:
         return spark.createDataFrame([], "fips int, year int, month int, opioid_death bigint")
     return pf.read_part(spark, output_root, COUNTS_PART, latest[COUNTS_PART])
+
+
+def stream_opioid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read ``death_lines`` as a stream to its end and return the counts it published."""
+    # As a pattern, the path may be one file or a folder of files.
+    landed = f"{tables_dir}/death_lines.parque[t]"
+    output = new_work_dir(spark, "stream-counts")
+    start_opioid_counts(spark, landed, MortalityInputs.from_dir(spark, tables_dir),
+                        new_work_dir(spark, "stream-checkpoint"), output).awaitTermination()
+    return read_counts(spark, output)

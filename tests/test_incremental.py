@@ -54,8 +54,8 @@ def test_yearly_outputs_align_by_name(spark, inputs, tmp_path):
     full = panel.build_panel(inputs, spec.OPIOID_RATE)
     cols = spec.OPIOID_RATE.columns
     # One year written with its columns reversed, another without the na column.
-    pf.write_committed(full.where("year = 2017").select(*reversed(cols)), root, "year=2017", "csv")
-    pf.write_committed(full.where("year = 2018").drop("na"), root, "year=2018", "csv")
+    pf.write_committed(full.where("year = 2017").select(*reversed(cols)), root, "panel_year=2017", "csv")
+    pf.write_committed(full.where("year = 2018").drop("na"), root, "panel_year=2018", "csv")
     back = incremental.read_yearly(spark, root, [2017, 2018], spec.OPIOID_RATE)
     want = full.where("year in (2017, 2018)").withColumn(
         "na", F.when(F.col("year") == 2018, F.lit(0).cast("long")).otherwise(F.col("na")))

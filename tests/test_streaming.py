@@ -55,3 +55,18 @@ def test_stream_counts_equal_batch_counts(spark, tmp_path):
                   .agg(F.count(F.lit(1)).alias("opioid_death")).collect())
     assert got == want
     assert got == [(1001, 2017, 6, 1), (1001, 2018, 1, 4), (56045, 2018, 12, 1)]
+
+
+def test_old_file_that_lands_last_is_counted(spark, tmp_path):
+    tables = golden.write_tables(spark, str(tmp_path / "tables"))
+    inputs = MortalityInputs.from_dir(spark, tables)
+    landing, ckpt, out = (str(tmp_path / x) for x in ("landing", "ckpt", "out"))
+    rows = golden.death_lines_rows()
+    # Made-up landing times, sixteen years apart and in the wrong order.
+    new = [(*r[:3], dt.datetime(2022, 1, 1)) for r in rows if r[0] != golden.ALL_2017]
+    old = [(*r[:3], dt.datetime(2006, 1, 1)) for r in rows if r[0] == golden.ALL_2017]
+    for name, part in (("new", new), ("old", old)):
+        land(spark, part, landing, name, dt.datetime(2022, 1, 1))
+        sc.start_opioid_counts(spark, landing, inputs, ckpt, out).awaitTermination()
+    assert sorted(tuple(r) for r in sc.read_counts(spark, out).collect()) == [
+        (1001, 2017, 6, 1), (1001, 2018, 1, 4), (56045, 2018, 12, 1)]
