@@ -9,6 +9,8 @@ at most one county's months or one year's counties.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,10 +56,14 @@ def densified_totals(inputs: MortalityInputs) -> DataFrame:
     return pn.with_grid_attributes(grid_opioid_counts(inputs), inputs)
 
 
+def annual_deaths(inputs: MortalityInputs) -> DataFrame:
+    """(fips, year, deaths) for every named county and input year."""
+    return grid_opioid_counts(inputs).groupBy("fips", "year").agg(F.sum(TOTAL).alias(TOTAL))
+
+
 def annual_county_deaths(inputs: MortalityInputs) -> DataFrame:
     """(fips, state, year, deaths, poptot) for every named county and input year."""
-    yearly = grid_opioid_counts(inputs).groupBy("fips", "year").agg(F.sum(TOTAL).alias(TOTAL))
-    joined = pn.counties(inputs).select("fips", "state").join(yearly, "fips", "inner")
+    joined = pn.counties(inputs).select("fips", "state").join(annual_deaths(inputs), "fips", "inner")
     return attach_population(joined, inputs.population, inputs.state_codes)
 
 
@@ -119,37 +125,41 @@ SMALL_CELL = (1, 9)
 
 
 def suppress_small_cells(panel: DataFrame, spec) -> DataFrame:
-    """The panel with every count from 1 to 9 replaced by NULL, and the rate
-    withheld where the total is withheld. Zeros and larger counts stay."""
-    lo, hi = SMALL_CELL
+    """The panel without counts from 1 to 9, nor counts that would reveal them.
 
-    def shown(c: str) -> Column:
-        return ~F.col(c).between(lo, hi)
+    Groups add up to the total and to one another, so a row with any small count
+    shows no group at all: only the total and its rate, if the total is not small.
+    """
+    lo, hi = SMALL_CELL
+    small = [F.col(c).between(lo, hi) for c in spec.count_columns]
+    groups_shown, total_shown = ~reduce(or_, small), ~F.col(spec.total).between(lo, hi)
 
     out = [F.col(c) for c in spec.key_columns]
-    out += [F.when(shown(c), F.col(c)).alias(c) for c in spec.count_columns]
+    out += [F.when(total_shown if c == spec.total else groups_shown, F.col(c)).alias(c)
+            for c in spec.count_columns]
     if spec.population:
         out.append(F.col("poptot"))
     if spec.rate:
-        out.append(F.when(shown(spec.total), F.col("death_rate")).alias("death_rate"))
+        out.append(F.when(total_shown, F.col("death_rate")).alias("death_rate"))
     return panel.select(*out)
 
 
 def state_year_death_rate(inputs: MortalityInputs) -> DataFrame:
     """Per state of the county list and input year: deaths, the population of
     the state's counties, how many counties have no population, and the rate
-    per 100,000. State codes come from the crosswalk by exact name (NULL when
+    per 100,000 over the counties that have one. State codes come from the crosswalk by exact name (NULL when
     the name is not listed)."""
     annual = annual_county_deaths(inputs)
     per_state = annual.groupBy("state", "year").agg(
         F.sum(TOTAL).alias(TOTAL), F.sum("poptot").alias("poptot"),
+        F.sum(F.when(F.col("poptot") != 0, F.col(TOTAL))).alias("_rated"),
         F.count(F.lit(1)).alias("counties"),
         F.count_if(F.col("poptot") == 0).alias("counties_without_population"))
     codes = state_codes_by_name(inputs.state_codes)
     return per_state.join(codes, "state", "left").select(
         "state", "state_fips", "state_abbr", "year", TOTAL,
         F.col("poptot").alias("population"), "counties", "counties_without_population",
-        _per_100k(F.col(TOTAL).cast("double")).alias("rate_per_100k"))
+        _per_100k(F.col("_rated").cast("double")).alias("rate_per_100k"))
 
 
 def state_month_totals(inputs: MortalityInputs) -> DataFrame:
@@ -198,7 +208,7 @@ def drug_co_involvement(inputs: MortalityInputs) -> DataFrame:
 
 def top_counties_by_year(inputs: MortalityInputs, n: int = 10) -> DataFrame:
     """Per year, the ``n`` counties with most deaths (ties: smaller fips first)."""
-    annual = annual_county_death_rate(inputs)
+    annual = annual_deaths(inputs)
     w = Window.partitionBy("year").orderBy(F.col(TOTAL).desc(), F.col("fips").asc())
     ranked = annual.select("year", "fips", TOTAL, F.row_number().over(w).alias("rank"))
     top = ranked.where(F.col("rank") <= n)
@@ -208,12 +218,9 @@ def top_counties_by_year(inputs: MortalityInputs, n: int = 10) -> DataFrame:
 
 def county_year_change(inputs: MortalityInputs) -> DataFrame:
     """Each county-year's deaths against the county's deaths of the year before."""
-    annual = annual_county_death_rate(inputs).select("fips", "year", TOTAL)
-    prior = annual.select("fips", (F.col("year") + 1).alias("year"),
-                          F.col(TOTAL).alias("prior_death"))
-    joined = annual.join(prior, ["fips", "year"], "left")
-    return joined.select("fips", "year", TOTAL, "prior_death",
-                         (F.col(TOTAL) - F.col("prior_death")).alias("change"))
+    county = Window.partitionBy("fips").orderBy("year").rangeBetween(-1, -1)
+    return annual_deaths(inputs).withColumn("prior_death", F.sum(TOTAL).over(county)).select(
+        "fips", "year", TOTAL, "prior_death", (F.col(TOTAL) - F.col("prior_death")).alias("change"))
 
 
 def rolling_12_month_deaths(inputs: MortalityInputs) -> DataFrame:
@@ -282,10 +289,12 @@ def duplicate_line_report(death_lines: DataFrame) -> DataFrame:
 
 
 def approx_county_rate_percentiles(inputs: MortalityInputs, accuracy: int = 10_000) -> DataFrame:
-    """Per year: number of rated counties and approximate p50, p90, p99 rates."""
-    rated = annual_county_death_rate(inputs).where(F.col("death_rate").isNotNull())
+    """Per year: number of rated counties and approximate p50, p90, p99 rates.
+
+    A year without any population has 0 rated counties and NULL rates."""
     pct = F.percentile_approx("death_rate", [0.5, 0.9, 0.99], accuracy)
-    agg = rated.groupBy("year").agg(F.count(F.lit(1)).alias("counties"), pct.alias("_p"))
+    agg = annual_county_death_rate(inputs).groupBy("year").agg(
+        F.count("death_rate").alias("counties"), pct.alias("_p"))
     return agg.select("year", "counties", F.col("_p")[0].alias("p50"),
                       F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99"))
 

@@ -18,7 +18,7 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import checks, incremental, quality
+from mortality_panel.plans import checks, incremental, quality, surveillance
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
 from mortality_panel.session import new_work_dir
@@ -369,3 +369,35 @@ def approx_county_rate_percentiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_counties_with_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.approx_counties_with_deaths(spark, _inputs(spark, tables_dir))
 
+
+# ------------------------------------------------------------------ surveillance
+
+def age_adjusted_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual county rates with the age structure of the standard population."""
+    return surveillance.age_adjusted_rate(
+        _inputs(spark, tables_dir), spark.read.parquet(f"{tables_dir}/county_age_population.parquet"),
+        spark.read.parquet(f"{tables_dir}/standard_population.parquet"))
+
+
+def drug_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.drug_combinations(_inputs(spark, tables_dir))
+
+
+def unspecified_drug_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.unspecified_drug_correction(_inputs(spark, tables_dir))
+
+
+def smoothed_county_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.smoothed_county_rates(_inputs(spark, tables_dir))
+
+
+def exact_poisson_rate_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.exact_poisson_rate_ci(_inputs(spark, tables_dir))
+
+
+def county_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.county_rate_trend(_inputs(spark, tables_dir))
+
+
+def death_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surveillance.death_spike_alerts(_inputs(spark, tables_dir))

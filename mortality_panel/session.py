@@ -8,6 +8,7 @@ unset so that local runs and tests behave like a small cluster.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_shipped: set[str] = set()
+
 
 def local_session(app: str = "mortality_panel", cores: int | str = "*",
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -56,3 +59,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Python functions of a plan import it there; a cluster that was started
+    without ``--py-files`` has no other copy.
+    """
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package)
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="run-"))
+    spark.sparkContext.addPyFile(shutil.make_archive(
+        os.path.join(folder, name), "zip", os.path.dirname(package), name))
+    _shipped.add(application)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 
+import golden
 import oracle
 from pyspark.sql import functions as F
 
 from mortality_panel.plans import analysis as an
 from mortality_panel.plans import jobs
 from mortality_panel.plans import spec as sp
+from mortality_panel.sources.panel_files import panel_schema
 
 
 def _poisson_cdf(k: int, mu: float) -> float:
@@ -75,29 +77,37 @@ def test_rate_interval_holds_its_rate(spark, data_root):
             assert r.ci_lower <= r.rate_per_100k <= r.ci_upper
 
 
-def test_suppression_withholds_only_counts_one_to_nine(spark):
+def test_suppression_leaves_nothing_to_derive_small_counts_from(spark):
     spec = sp.OPIOID_RATE
-    counts = spec.count_columns
-    keys = spec.key_columns
-    values = [0, 1, 9, 10, 3]
-    rows = []
-    for i, total in enumerate(values):
-        key = (1001, "Autauga", "Alabama", 2018, i + 1, 1001201801 + i, 1, "AL", 201801 + i)
-        rows.append(key + tuple((total + j) % 12 for j in range(len(counts))) + (5000, total / 5000))
-    schema = ", ".join([f"`{k}` {t}" for k, t in zip(keys, [
-        "int", "string", "string", "int", "int", "long", "int", "string", "int"])]
-                       + [f"`{c}` long" for c in counts] + ["poptot long", "death_rate double"])
-    panel = spark.createDataFrame(rows, schema)
+    rows = [{"opioid_death": 20, "female": 17, "male": 3}, {"opioid_death": 40, "female": 25, "male": 15},
+            {"opioid_death": 9, "male": 9}, {}]
+    keys = (1001, "County A", "Alabama", 2018)
+    data = [(*keys, m, 1001201800 + m, 1, "AL", 201800 + m, *[row.get(c, 0) for c in spec.count_columns],
+             5000, row.get("opioid_death", 0) / 5000) for m, row in enumerate(rows, 1)]
+    panel = spark.createDataFrame(data, panel_schema(spec.columns))
     out = an.suppress_small_cells(panel, spec)
     assert out.columns == spec.columns
-    for before, after in zip(panel.orderBy("month").collect(), out.orderBy("month").collect()):
-        for c in counts:
-            want = None if 1 <= before[c] <= 9 else before[c]
-            assert after[c] == want
-        withheld = 1 <= before["opioid_death"] <= 9
-        assert after["death_rate"] == (None if withheld else before["death_rate"])
-        assert [after[k] for k in keys] == [before[k] for k in keys]
-    assert out.where(F.col("opioid_death").isNull()).count() == 3
+    before, after = panel.orderBy("month").collect(), out.orderBy("month").collect()
+    groups = [c for c in spec.count_columns if c != spec.total]
+    # The male count would follow from the total and the female count.
+    assert after[0].opioid_death == 20 and after[0].death_rate == 20 / 5000
+    assert all(after[0][c] is None for c in groups)
+    assert after[2].opioid_death is None and after[2].death_rate is None
+    assert all(after[2][c] is None for c in groups)
+    assert (after[1], after[3]) == (before[1], before[3])
+
+
+def test_state_rate_leaves_out_deaths_of_counties_without_population(spark, tmp_path):
+    tables = golden.write_tables(spark, str(tmp_path))
+    got = {(r.state, r.year): r for r in jobs.state_year_death_rate(spark, tables).collect()}
+    alabama = got["Alabama", 2018]
+    assert (alabama.counties, alabama.counties_without_population, alabama.population) == (2, 1, 50000)
+    county = {r.fips: r.opioid_death for r in jobs.annual_county_death_rate(spark, tables)
+              .where("year = 2018").collect()}
+    assert alabama.rate_per_100k == county[1001] * 100_000 / 50000
+    assert got["Wyoming", 2018].rate_per_100k is None
+    rates = {r.year: r for r in jobs.approx_county_rate_percentiles(spark, tables).collect()}
+    assert sorted(rates) == [2017, 2018]
 
 
 def test_state_rates_add_up_from_county_rates(spark, data_root, tmp_path):
