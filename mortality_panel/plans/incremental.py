@@ -172,8 +172,8 @@ def resumable_build(inputs: MortalityInputs, spec: PanelSpec, root: str, fmt: st
 
     Years already committed are skipped; a year whose commit did not finish
     is rebuilt in full into a fresh folder. Readers see committed years only.
-    The records are scanned once per run (into the shared checkpoint folder),
-    and each remaining year is counted and committed from that checkpoint.
+    The records of the remaining years are scanned once per run (into the shared
+    checkpoint folder), and each year is counted and committed from that checkpoint.
     ``stop_after`` ends the run after that many new commits (to exercise a
     restart).
     """
@@ -183,7 +183,9 @@ def resumable_build(inputs: MortalityInputs, spec: PanelSpec, root: str, fmt: st
     if stop_after is not None:
         todo = todo[:stop_after]
     if todo:
-        records = pn.screened_cohort(inputs, spec.drug_set)
+        remaining = inputs.with_death_lines(
+            inputs.death_lines.where(year_from_file_name().isin(todo)))
+        records = pn.screened_cohort(remaining, spec.drug_set)
         for year in todo:
             one_year = _single_year(inputs, year)
             year_records = records.where(F.col("year") == F.lit(int(year)))
