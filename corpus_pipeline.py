@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortality_panel.llm import near_duplicates, sequence_packing, source_mixing, span_dedup, toxicity
-from mortality_panel.llm.common import read_table, ship_package, stored
+from mortality_panel.llm.common import read_table, stored
 from mortality_panel.llm.tokens import tokenizer_path
+from mortality_panel.session import ship_package
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

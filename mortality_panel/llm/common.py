@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortality_panel.session import new_work_dir
 
-_shipped: set[str] = set()
-
 # The white space that separates words: space, tab, and the line and page breaks.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -49,20 +43,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application.
-
-    Python functions of a plan import it there; a cluster that was started
-    without ``--py-files`` has no other copy.
-    """
-    application = spark.sparkContext.applicationId
-    if application in _shipped:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    name = os.path.basename(package)
-    folder = os.path.realpath(tempfile.mkdtemp(prefix="run-"))
-    spark.sparkContext.addPyFile(shutil.make_archive(
-        os.path.join(folder, name), "zip", os.path.dirname(package), name))
-    _shipped.add(application)

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, ship_package
+from mortality_panel.llm.common import read_table
+from mortality_panel.session import ship_package
 
 DIMENSIONS = 1024
 UNKNOWN = "und"

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, ship_package
+from mortality_panel.llm.common import read_table
+from mortality_panel.session import ship_package
 
 # Elements whose text is never shown as text.
 HIDDEN = frozenset("script style noscript template svg math iframe object head title select option "

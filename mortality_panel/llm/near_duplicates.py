@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, ship_package, stored
+from mortality_panel.llm.common import read_table, stored
+from mortality_panel.session import ship_package
 
 WORDS = 5
 PERCENT = 80

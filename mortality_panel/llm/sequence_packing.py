@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, ship_package, stored
+from mortality_panel.llm.common import read_table, stored
 from mortality_panel.llm.tokens import encoder, tokenizer_path
+from mortality_panel.session import ship_package
 
 CAPACITY = 4096
 END_ID = 1

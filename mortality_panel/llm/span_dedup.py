@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mortality_panel.llm.common import read_table, ship_package, stored
+from mortality_panel.llm.common import read_table, stored
+from mortality_panel.session import ship_package
 
 RUN = 4  # consecutive units of a span
 UNIT_WORDS = 12  # longest unit

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, ship_package
+from mortality_panel.llm.common import read_table
+from mortality_panel.session import ship_package
 
 # Label columns in the order of the chain; the last decides.
 CATEGORIES = ("quality", "toxic")

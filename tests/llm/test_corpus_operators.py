@@ -12,9 +12,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mortality_panel.llm import near_duplicates, sequence_packing, span_dedup, token_files, vector_search
-from mortality_panel.llm.common import ship_package
 from mortality_panel.llm.tokens import TextEncoder, tokenizer_path
-from mortality_panel.session import new_work_dir
+from mortality_panel.session import new_work_dir, ship_package
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
