@@ -54,6 +54,19 @@ def yearly_append(inputs: MortalityInputs, spec: PanelSpec, root: str, fmt: str
     return pf.read_part(spark, combined_root, "combined", attempt, fmt, spec.columns)
 
 
+def publish_file(inputs: MortalityInputs, spec: PanelSpec, root: str) -> str:
+    """Build the panel, write one output per year, and publish all as one CSV file.
+
+    Returns the path of the published file's folder; see
+    :func:`mortality_panel.sources.panel_files.write_single_csv`.
+    """
+    spark = inputs.death_lines.sparkSession
+    panel = pn.build_panel(inputs, spec)
+    write_yearly(panel, f"{root}/yearly", inputs.years)
+    return pf.write_single_csv(read_yearly(spark, f"{root}/yearly", inputs.years, spec),
+                               f"{root}/published")
+
+
 # ------------------------------------------------------------------ late files
 
 FILES_SCHEMA = "file_name string, version long, attempt string"
@@ -116,13 +129,16 @@ def upsert_files(inputs: MortalityInputs, spec: PanelSpec, root: str) -> DataFra
     Counts of new files are added to the affected county-month rows; a year
     first seen adds its whole grid; other rows keep their values. The new
     version is published atomically with the list of files it contains.
+    Without new files the stored table stays as it is.
     """
     spark = inputs.death_lines.sparkSession
     version = current_version(spark, root)
     done = merged_files(spark, root).select("file_name")
+    new_files = _input_file_names(inputs.death_lines).join(done, "file_name", "left_anti")
+    if version is not None and new_files.isEmpty():
+        return read_table(spark, root)
     new_lines = inputs.death_lines.join(done, "file_name", "left_anti")
     delta_inputs = inputs.with_death_lines(new_lines)
-    new_files = _input_file_names(new_lines)
     counts = pn.panel_counts(pn.valid_records(delta_inputs, spec.drug_set,
                                               columns=pn.LABEL_INPUTS), spec)
 

@@ -18,19 +18,25 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import checks, incremental, quality, surveillance
+from mortality_panel.plans import checks, history, incremental, quality, surveillance
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
-from mortality_panel.session import new_work_dir
+from mortality_panel.session import lasting_work_dir, new_work_dir
 from mortality_panel.sources import lookups, records
 from mortality_panel.sources.lookups import BENZODIAZEPINE, OPIOID
-from mortality_panel.sources.tables import MortalityInputs
+from mortality_panel.sources.panel_files import read_csv_records
+from mortality_panel.sources.tables import MortalityInputs, fingerprint
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> MortalityInputs:
     return MortalityInputs.from_dir(spark, tables_dir)
 
 
+def _store(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The job's store: the same on every run over the same input files."""
+    return lasting_work_dir(spark, f"{job}-{fingerprint(spark, tables_dir)}")
+
+
 # ------------------------------------------------------------------ input lines
 
 def record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,24 +272,45 @@ def benzo_exclusive_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir, sp.BENZO_EXCLUSIVE)
 
 
-def yearly_panel_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def published_panel_file(spark: SparkSession, records_dir: str, lookups_dir: str) -> DataFrame:
+    """Turn text record files and CSV lookups into one CSV file for spreadsheets.
+
+    Returns the records of the published file.
+    """
+    inputs = MortalityInputs.from_files(spark, records_dir, lookups_dir)
+    return read_csv_records(spark, incremental.publish_file(
+        inputs, sp.OPIOID_COUNTY_MONTH, new_work_dir(spark, "published-panel")))
+
+
+def panel_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each county-month's opioid death count, as files landed."""
+    return history.panel_versions(_inputs(spark, tables_dir))
+
+
+def yearly_panel_append(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Build the rate panel per year, read the yearly outputs back and stack them."""
     return incremental.yearly_append(_inputs(spark, tables_dir), sp.OPIOID_RATE,
-                                     new_work_dir(spark, "yearly-append"))
+                                     store or _store(spark, tables_dir, "yearly-append"))
 
 
-def late_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the rate panel from early files, then upsert the later files."""
+def late_file_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Build the rate panel from early files, then upsert the later files.
+
+    A later run merges only the files that the store lacks.
+    """
     inp = _inputs(spark, tables_dir)
-    store = new_work_dir(spark, "late-upsert")
+    store = store or _store(spark, tables_dir, "late-upsert")
     cutoff = incremental.default_cutoff(inp)
     return incremental.upsert_late_files(inp, sp.OPIOID_RATE, store, cutoff)
 
 
-def resumable_panel_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the rate panel one committed year at a time."""
+def resumable_panel_build(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Build the rate panel one committed year at a time.
+
+    A run after a stop builds only the years that the store lacks.
+    """
     return incremental.resumable_build(_inputs(spark, tables_dir), sp.OPIOID_RATE,
-                                       new_work_dir(spark, "resumable"))
+                                       store or _store(spark, tables_dir, "resumable"))
 
 
 # ------------------------------------------------------------------ analyses

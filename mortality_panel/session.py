@@ -61,6 +61,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_work_dir(spark: SparkSession, name: str) -> str:
+    """A folder that a later run asking for the same ``name`` finds again.
+
+    It lies in the folder that the cluster names, not in the one that Spark makes
+    below it for each application.
+    """
+    return os.path.join(spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark), name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
 

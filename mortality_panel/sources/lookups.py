@@ -20,6 +20,16 @@ BENZODIAZEPINE = "benzodiazepine"
 CODE_SETS = (UNDERLYING, OPIOID, BENZODIAZEPINE)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup shipped as CSV with a header; every column is text.
+
+    A byte-order mark and CRLF line ends are no part of the values. An empty field
+    is NULL and a quoted empty one is empty text; spaces stay.
+    """
+    return spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="\x01",
+                          encoding="UTF-8")
+
+
 # ---------------------------------------------------------------- code sets
 
 def code_set_members(icd_code_sets: DataFrame) -> DataFrame:
@@ -50,11 +60,10 @@ def read_code_set_csv(spark: SparkSession, path: str, code_set: str) -> DataFram
     """Read one code list shipped as CSV (header ``icdcode[,description]``).
 
     Returns the ``icd_code_sets`` layout so it can be unioned with other sets.
-    The CSV reader drops a UTF-8 byte-order mark and handles CRLF line ends.
     """
-    df = spark.read.option("header", True).csv(path)
+    df = read_csv(spark, path)
     desc = F.col("description") if "description" in df.columns else F.lit("")
-    return df.select(F.lit(code_set).alias("code_set"), F.trim("icdcode").alias("icdcode"),
+    return df.select(F.lit(code_set).alias("code_set"), "icdcode",
                      desc.alias("description"))
 
 
@@ -68,8 +77,8 @@ def state_crosswalk(state_codes: DataFrame) -> DataFrame:
 
 def read_states_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the state crosswalk CSV (``state_name,state_fips,state_abbr``)."""
-    return spark.read.schema("state_name string, state_fips int, state_abbr string") \
-        .option("header", True).csv(path)
+    return read_csv(spark, path).select(
+        "state_name", F.col("state_fips").try_cast("int").alias("state_fips"), "state_abbr")
 
 
 # ---------------------------------------------------------------- counties
@@ -100,8 +109,7 @@ def checked_counties(county_codes: DataFrame) -> DataFrame:
 
 def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a county list CSV (``fips,county,state``, extra columns pass through)."""
-    df = spark.read.option("header", True).csv(path)
-    return df.withColumn("fips", F.col("fips").try_cast("int"))
+    return read_csv(spark, path).withColumn("fips", F.col("fips").try_cast("int"))
 
 
 # ---------------------------------------------------------------- population
@@ -129,7 +137,6 @@ def population_by_state(state_codes: DataFrame, county_population: DataFrame) ->
 
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read annual county population CSV (``state_abbr,fips,year,poptot``)."""
-    df = spark.read.option("header", True).csv(path)
-    return (df.withColumn("fips", F.col("fips").try_cast("int"))
+    return (read_csv(spark, path).withColumn("fips", F.col("fips").try_cast("int"))
             .withColumn("year", F.col("year").try_cast("int"))
             .withColumn("poptot", F.col("poptot").try_cast("long")))

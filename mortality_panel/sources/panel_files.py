@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,11 @@ KEY_TYPES = {
 }
 # Keep spaces and quotes exactly as they are in names.
 CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+                     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "escape": '"'}
+# An unquoted empty field is NULL, a quoted one is empty text.
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\x01"}
+BYTE_ORDER_MARK = "\ufeff"
+RECORD_END = "\r\n"
 
 
 def panel_schema(columns: Sequence[str]) -> T.StructType:
@@ -104,7 +108,7 @@ def read_part(spark: SparkSession, root: str, part: str, attempt: str, fmt: str
     path = part_path(root, part, attempt)
     if fmt != "csv":
         return spark.read.parquet(path)
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     return conform(df, columns) if columns else df
 
 
@@ -140,3 +144,44 @@ def write_combined(panel: DataFrame, root: str, fmt: str = "csv") -> str:
     """Write the combined panel sorted by fips, year, month, and commit it."""
     ordered = panel.orderBy(*[F.col(k).asc() for k in PANEL_KEYS])
     return write_committed(ordered, root, "combined", fmt)
+
+
+def _csv_field(column: str) -> Column:
+    """A value as a CSV field: NULL is empty, quotes only where they are needed."""
+    text = F.col(column).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when((text == "") | text.rlike('[,"\\r\\n]'), quoted).otherwise(text), F.lit(""))
+
+
+def write_single_csv(panel: DataFrame, path: str) -> str:
+    """Write the panel to ``path`` as one CSV file that spreadsheets open correctly.
+
+    The file is UTF-8 with a byte-order mark, a header and CRLF line ends, sorted by
+    fips, year, month. One task writes it; its size is bounded by counties x years x
+    12 rows, whatever the number of deaths.
+    """
+    header = panel.sparkSession.range(1).select(
+        *[F.lit(None).cast("int").alias(k) for k in PANEL_KEYS],
+        F.lit(BYTE_ORDER_MARK + ",".join(panel.columns)).alias("text"))
+    rows = panel.select(*PANEL_KEYS, F.concat_ws(",", *map(_csv_field, panel.columns)).alias("text"))
+    header.unionByName(rows).repartition(1) \
+        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in PANEL_KEYS]) \
+        .select("text").write.option("lineSep", RECORD_END).text(path)
+    return path
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a single CSV file as (record_no, text), numbered from 1.
+
+    The text reader drops a byte-order mark, so the first record gets it back.
+    """
+    mark = F.encode(F.lit(BYTE_ORDER_MARK), "UTF-8")
+    marked = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path) \
+        .select(F.substring("content", 1, 3) == mark).first()[0]
+    lines = spark.read.option("lineSep", RECORD_END).text(path) \
+        .select(F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("at"), F.col("value").alias("text"))
+    numbered = lines.select(F.row_number().over(Window.orderBy("block", "at")).cast("long")
+                            .alias("record_no"), "text")
+    start = F.when((F.col("record_no") == 1) & F.lit(marked), BYTE_ORDER_MARK).otherwise("")
+    return numbered.select("record_no", F.concat(start, "text").alias("text"))

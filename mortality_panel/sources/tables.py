@@ -10,12 +10,28 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mortality_panel.sources import lookups, records
 
 TABLE_NAMES = ("death_lines", "state_codes", "county_codes", "county_population", "icd_code_sets")
 
 
+def fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A name for the present state of the input tables.
+
+    It changes when a file is added, removed or written again. Only the files'
+    names, sizes and times are read.
+    """
+    parts = ("file_path", "file_size", "file_modification_time")
+    total = 0
+    for name in TABLE_NAMES:
+        files = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") \
+            .select(*[f"_metadata.{p}" for p in parts]).distinct()
+        total += int(files.agg(F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))).first()[0] or 0)
+    return f"{total % (1 << 64):016x}"
+
+
 class MortalityInputs:
     """Input tables of one run: death records plus the four lookups."""
 
@@ -43,6 +59,20 @@ class MortalityInputs:
             county_population=read("county_population"),
         )
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, records_dir: str, lookups_dir: str) -> MortalityInputs:
+        """Read text record files and ``<lookups_dir>/<name>.csv`` for each lookup.
+
+        Population is left out: the county-month panel of deaths does without.
+        """
+        codes = lookups.read_csv(spark, f"{lookups_dir}/icd_code_sets.csv")
+        return cls(
+            death_lines=records.scan_record_files(spark, records_dir),
+            state_codes=lookups.read_states_csv(spark, f"{lookups_dir}/state_codes.csv"),
+            county_codes=lookups.read_counties_csv(spark, f"{lookups_dir}/county_codes.csv"),
+            icd_code_sets=codes.select("code_set", "icdcode", "description"),
+        )
+
     def with_death_lines(self, death_lines: DataFrame) -> MortalityInputs:
         """The same lookups over other record lines (a subset of files, a year)."""
         other = MortalityInputs(death_lines, self.state_codes, self.county_codes,
