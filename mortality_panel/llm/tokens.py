@@ -15,6 +15,10 @@ from tokenizers import Tokenizer
 
 # Pieces remembered by each Python worker before it starts afresh.
 REMEMBERED = 1_000_000
+# New pieces that go through the tokenizer as one text, which costs far less than
+# one text each. Marks stand between them: one of these characters, with an id of its own.
+TOGETHER = 200
+MARKS = "¤§¶†|~^"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,22 +37,47 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(file)
         # The strings of special tokens are ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "b", "a b")]
+        ids = [self._ids(t) for t in ("a", "b", "a b")]
         self.spaced = ids[0] + ids[1] != ids[2]
+        # A mark's id may differ at the start of a text, where no space precedes it.
+        self.mark, self.mark_id, self.first_mark_id = next(
+            ((m, inside[1], first[0]) for m in MARKS
+             if len(inside := self._ids(f"a {m} a")) == 3 and len(first := self._ids(f"{m} a")) == 2
+             and inside[1] != inside[0]), (None, None, None))
         self.first: dict[str, bytes] = {}
         self.later = {} if self.spaced else self.first
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
+    def _together(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that follow a space, several of them in one text."""
+        groups = [pieces[k:k + TOGETHER] for k in range(0, len(pieces), TOGETHER)]
+        texts = [f"{self.mark} " + f" {self.mark} ".join(g) for g in groups]
+        out = []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False),
+                                strict=True):
+            ids = np.array(found.ids, "<u4")
+            marks = np.flatnonzero(ids[1:] == self.mark_id) + 1
+            if ids[0] == self.first_mark_id and len(marks) == len(group) - 1:
+                data, ends = ids.tobytes(), [*(4 * marks).tolist(), 4 * len(ids)]
+                out += [data[a + 4:b] for a, b in zip([0, *ends], ends)]
+            else:  # a piece holds the mark itself
+                out += self._whole([" " + p if self.spaced else p for p in group])
+        return out
+
+    def _learn(self, known: dict[str, bytes], pieces: set[str]) -> None:
         # A piece that is empty or has white space at its ends is not a place
         # where every tokenizer cuts; it is left out, and its text encoded whole.
         new = [p for p in pieces.difference(known) if p == p.strip() != ""]
         for k in range(0, len(new), 50_000):
             part = new[k:k + 50_000]
-            known.update(zip(part, self._whole([before + p for p in part]), strict=True))
+            encode = self._together if known is self.later and self.mark else self._whole
+            known.update(zip(part, encode(part), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as bytes; a null text has none."""
@@ -59,9 +88,8 @@ class TextEncoder:
             self.first.clear()
             self.later.clear()
         cut = [(t or "").split(" ") for t in texts]
-        self._learn(self.first, {pieces[0] for pieces in cut}, "")
-        self._learn(self.later, set().union(*[pieces[1:] for pieces in cut]),
-                    " " if self.spaced else "")
+        self._learn(self.first, {pieces[0] for pieces in cut})
+        self._learn(self.later, set().union(*[pieces[1:] for pieces in cut]))
         later, out = self.later.__getitem__, []
         for text, pieces in zip(texts, cut, strict=True):
             try:

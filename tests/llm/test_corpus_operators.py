@@ -106,6 +106,7 @@ def test_documents_are_packed_whole(spark):
 def test_remembered_pieces_give_the_library_ids(name):
     texts = ["Hello there, it's  2 spaces", " lead", "trail ", "a\n\nb \n c", "tab\tand nbsp ñandú",
              "<|endoftext|> is text", "x", "", "end\n", "don't can't 12345 a1b2", " em space here"]
+    texts = [*texts, "one | two ¤ three § |four| five", "| ¤ §", "§§ § a§b"]  # made-up uses of the marks
     encoder = TextEncoder(tokenizer_path(name))
     expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     for _ in range(2):
