@@ -1,14 +1,16 @@
 """Remove passages that repeat across documents, by sliding sentence spans.
 
-Every run of several consecutive sentences is hashed. A run that occurs more than
-once stays where it is first, in the document with the smallest doc_id; in all
-other places its sentences are removed. Long sentences count as several units,
-so that a long passage of few sentences is found too.
+Every run of several consecutive sentences, or of many words, is hashed. A run that
+occurs more than once stays where it is first, in the document with the smallest
+doc_id; in all other places it is removed.
+
+Longer sentences are cut into units at places that depend only on the words nearby,
+so two copies of a passage are cut alike whatever precedes them in their sentence,
+and every passage of more than 50 words holds a whole run.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -16,72 +18,129 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from mortality_panel.llm.common import read_table, stored
+from mortality_panel.llm.common import read_table
 from mortality_panel.session import ship_package
 
-RUN = 4  # consecutive units of a span
-UNIT_WORDS = 12  # longest unit
-# A sentence ends after a full stop, question or exclamation mark before white
-# space, or at a line break; the white space after it stays with it.
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?…。]+(?=\s)\s*|\n\s*|$)|\s+")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+PASSAGE = 51  # words of the shortest passage that is always found
+RUN = 4  # sentences of a run
+WINDOW = 10  # among so many words of a sentence, the one with the least hash begins a unit
+# Words of a run of fewer sentences. The first and the last window of a passage have
+# a cut that all its copies share, as have all places between these two.
+RUN_WORDS = PASSAGE - 2 * WINDOW + 1
+# A sentence ends with one of these before white space, or at a line break.
+_STOPS = [ord(c) for c in ".!?…。"]
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+_TEXT_BLOCK = 1_000_000
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    return x ^ (x >> np.uint64(29))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+def _hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of every stretch values[first:end]."""
+    sums = np.r_[np.uint64(0), np.cumsum(_mixed(values + np.uint64(1)) * _powers(_BASE, len(values)))]
+    return _mixed((sums[end] - sums[first]) * _powers(pow(_BASE, -1, 1 << 64), len(values) + 1)[first])
+
+
+def _runs(cuts: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end unit of the shortest run from each cut and of the shortest up to each."""
+    here, n = np.arange(len(cuts)), len(cuts)
+    end = np.minimum(np.searchsorted(cuts, cuts + RUN_WORDS), np.searchsorted(sentence, sentence + RUN))
+    first = np.maximum(np.searchsorted(cuts, cuts - RUN_WORDS, "right"),
+                       np.searchsorted(sentence, sentence - RUN, "right")) - 1
+    begun, ended = end < n, first >= 0
+    return np.divmod(np.unique(np.r_[here[begun] * n + end[begun], first[ended] * n + here[ended]]), n)
+
+
+def _layout(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text: where its units begin, and first unit, end unit and hash of its runs."""
+    start = 0
+    while start < len(texts):
+        stop, size = start, 0
+        while stop < len(texts) and (stop == start or size < _TEXT_BLOCK):
+            size += len(texts[stop]) + 1
+            stop += 1
+        # The line break after each text ends its last sentence.
+        points = np.frombuffer("".join([t + "\n" for t in texts[start:stop]])
+                               .encode("utf-32-le", "surrogatepass"), np.uint32)
+        gap = _SPACE[np.minimum(points, len(_SPACE) - 1)]
+        first = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
+        end = np.flatnonzero(~gap & np.r_[gap[1:], True]) + 1
+        words = _hashes(points.astype(np.uint64), first, end)
+        line = np.cumsum(points == 10)[first]
+        begins = np.r_[True, np.isin(points[end[:-1] - 1], _STOPS) | (line[1:] > line[:-1])][:len(first)]
+        sentence = np.cumsum(begins)
+        if len(words) >= WINDOW:
+            # The last of equal hashes counts, so a choice depends on its window only.
+            windows = np.lib.stride_tricks.sliding_window_view(words, WINDOW)[:, ::-1]
+            least = np.arange(WINDOW - 1, len(words)) - windows.argmin(axis=1)
+            begins[least[sentence[WINDOW - 1:] == sentence[:1 - WINDOW]]] = True
+        cuts = np.flatnonzero(begins)
+        offsets = np.cumsum([0] + [len(t) + 1 for t in texts[start:stop]])
+        unit = np.searchsorted(first[cuts], offsets)
+        ends = np.r_[cuts, len(words)]
+        a, b = _runs(ends, np.r_[sentence[cuts], sentence[-1:].sum() + 1])
+        text = np.searchsorted(unit, a, "right")
+        inside = b <= unit[np.minimum(text, len(unit) - 1)]
+        a, b = a[inside], b[inside]
+        hashes = _hashes(words, ends[a], ends[b]).view(np.int64)
+        run = np.searchsorted(a, unit)
+        for k in range(stop - start):
+            own = slice(run[k], run[k + 1])
+            yield first[cuts[unit[k]:unit[k + 1]]] - offsets[k], a[own] - unit[k], b[own] - unit[k], hashes[own]
+        start = stop
+
+
+def _cut(text: str, begins: np.ndarray) -> list[str]:
+    places = [0, *begins[1:].tolist(), len(text)]
+    return [text[a:b] for a, b in zip(places, places[1:], strict=False)]
 
 
 def units(text: str) -> list[str]:
     """Cut a text into units; joined, they give the text again."""
-    out = []
-    for sentence in _SENTENCE.findall(text):
-        words = sentence.split(" ")
-        if len(words) <= UNIT_WORDS:
-            out.append(sentence)
-            continue
-        for k in range(0, len(words), UNIT_WORDS):
-            last = k + UNIT_WORDS >= len(words)
-            out.append(" ".join(words[k:k + UNIT_WORDS]) + ("" if last else " "))
-    return out
-
-
-def _run_hashes(text: str) -> np.ndarray:
-    """Hash of the run that starts at each unit."""
-    own = np.array([xxh3_64_intdigest(u.strip().encode("utf-8", "surrogatepass"))
-                    for u in units(text)], np.uint64)
-    n = len(own) - RUN + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    total = np.zeros(n, np.uint64)
-    for k in range(RUN):
-        total = total * _MIX + own[k:k + n]
-    return (total ^ (total >> np.uint64(29))).view(np.int64)
+    return _cut(text, next(_layout([text]))[0])
 
 
 def _version(text: str | None) -> int:
     return crc32((text or "").encode("utf-8", "surrogatepass")) - (1 << 31)
 
 
-def spans(docs: DataFrame) -> DataFrame:
-    """All runs: hash, document, place, and whether the document had the run before."""
+def spans(docs: DataFrame, again: bool = False) -> DataFrame:
+    """Hash, document and number of the runs that are new in their document.
+
+    With ``again``, those that the document had before instead.
+    """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), 1000):
                 part = frame.iloc[start:start + 1000]
-                runs = [_run_hashes(t or "") for t in part["text"]]
-                sizes = [len(r) for r in runs]
-                again = []
+                runs = [hashes for *_, hashes in _layout([t or "" for t in part["text"]])]
+                places = []
                 for r in runs:
-                    first = np.zeros(len(r), bool)
-                    first[np.unique(r, return_index=True)[1]] = True
-                    again.append(~first)
+                    chosen = np.full(len(r), again)
+                    chosen[np.unique(r, return_index=True)[1]] = not again
+                    places.append(np.flatnonzero(chosen))
+                sizes = [len(p) for p in places]
                 if any(sizes):
                     yield pd.DataFrame({
-                        "span": np.concatenate(runs), "doc_id": part["doc_id"].repeat(sizes),
+                        "span": np.concatenate([r[p] for r, p in zip(runs, places, strict=True)]),
+                        "doc_id": part["doc_id"].repeat(sizes),
                         "version": np.repeat([_version(t) for t in part["text"]], sizes),
-                        "place": np.concatenate([np.arange(n) for n in sizes]),
-                        "again": np.concatenate(again)})
+                        "place": np.concatenate(places)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "span long, doc_id long, version int, place int, again boolean")
+        cut, "span long, doc_id long, version int, place int")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -91,16 +150,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     they are. Rows that share a doc_id never remove each other's text, and rows
     without one come last in the order.
     """
-    found = stored(spans(docs), "spans")
+    # Cutting the texts again takes less than keeping all runs.
+    found = spans(docs)
     last = F.lit((1 << 63) - 1)
     rank = F.coalesce(F.col("doc_id"), last)
-    firsts = found.where(~F.col("again")).groupBy("span") \
-        .agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first < last") \
-        .select("span", "first")
+    firsts = found.groupBy("span").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("times")) \
+        .where("times > 1").select("span", "first")
     # Both sides are shuffled by span only, so Spark can split a very common one.
-    later = found.where(~F.col("again")).join(firsts, "span").where(rank > F.col("first"))
+    later = found.join(firsts, "span").where(rank > F.col("first"))
     places = later.select("doc_id", "version", "place") \
-        .union(found.where("again").select("doc_id", "version", "place")) \
+        .union(spans(docs, again=True).select("doc_id", "version", "place")) \
         .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")) \
         .agg(F.collect_set("place").alias("_places"))
     version = (F.crc32(F.coalesce(F.col("text"), F.lit(""))) - (1 << 31)).cast("int")
@@ -114,10 +173,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for k, places in enumerate(frame["_places"]):
                 if places is None or not len(places):
                     continue
-                own = units(texts[k])
-                gone = np.zeros(len(own), bool)
-                for shift in range(RUN):
-                    gone[np.asarray(places) + shift] = True
+                begins, first, end, _ = next(_layout([texts[k]]))
+                own = _cut(texts[k], begins)
+                steps = np.zeros(len(own) + 1, np.int64)
+                np.add.at(steps, first[places], 1)
+                np.add.at(steps, end[places], -1)
+                gone = np.cumsum(steps[:-1]) > 0
                 texts[k] = "".join(u for u, g in zip(own, gone, strict=True) if not g).rstrip()
                 removed[k] = gone.sum()
             yield frame[kept].assign(text=texts, n_removed=removed)

@@ -62,6 +62,30 @@ def test_repeated_passage_stays_once(spark):
         assert "".join(span_dedup.units(text)) == text
 
 
+def test_repeated_passage_inside_a_sentence_is_found(spark):
+    rng = np.random.default_rng(5)
+
+    def words(n: int) -> list[str]:
+        return [f"w{x}" for x in rng.integers(0, 100_000, n)]
+
+    rows, passages = [], []
+    for k in range(60):
+        passages.append(words(51))
+        if k % 2:
+            passages[k][int(rng.integers(0, 50))] += "."
+        rows += [(2 * k + copy, " ".join(words(int(rng.integers(1, 30))) + passages[k] + words(copy * 9)))
+                 for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in span_dedup.remove_repeats(docs).collect()}
+    for k, passage in enumerate(passages):
+        first, second = rows[2 * k][1], rows[2 * k + 1][1].split()
+        assert got[2 * k] == first
+        left = got[2 * k + 1].split()
+        # A few words at either edge may stay, and all words of its own do.
+        assert len(second) - 51 <= len(left) <= len(second) - span_dedup.RUN_WORDS
+        assert [w for w in left if w not in passage] == [w for w in second if w not in passage]
+
+
 def check_plan(counts: dict[int, int], capacity: int) -> int:
     """Every piece has one place, and sequences have neither gaps nor overlaps."""
     sequences, seen = {}, {}
