@@ -24,11 +24,13 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first row of every group of near duplicates, and one of exact copies."""
     ship_package(spark)
-    later = near_duplicates.near_duplicates(docs.select("doc_id", "text")) \
-        .where("component_id != doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    first = near_duplicates.row_groups(docs.select("doc_id", "text")).groupBy("component") \
+        .agg(F.min_by("node", order).alias("_row")).select("_row")
+    return docs.withColumn("_row", near_duplicates.row_key()).join(first, "_row", "left_semi") \
+        .dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -93,23 +93,29 @@ def _sketch(own: np.ndarray) -> tuple[int, list[int], list[int]]:
             np.bincount((own >> np.uint64(65 - COLUMNS.bit_length())).astype(np.int64), minlength=COLUMNS).astype(np.int32))
 
 
+def row_key() -> Column:
+    """Tells rows of (doc_id, text) apart; only exact copies of a row share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """Size, hash, bucket keys and column counts of every document's set."""
     def make(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = list(shingle_sets(list(frame["text"])))
             same, keys, columns = zip(*map(_sketch, sets), strict=True) if sets else ((), (), ())
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(s) for s in sets],
+            yield pd.DataFrame({"node": frame["node"], "doc_id": frame["doc_id"],
+                                "n": [len(s) for s in sets],
                                 "same": same, "keys": keys, "columns": columns})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        make, "doc_id long, n long, same long, keys array<long>, columns array<int>")
+    return docs.select(row_key().alias("node"), F.col("doc_id").cast("long"), "text").mapInPandas(
+        make, "node long, doc_id long, n long, same long, keys array<long>, columns array<int>")
 
 
 def _linked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose sets overlap by at least ``PERCENT`` of their union."""
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b")
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("own").alias("x")), "a") \
+        .join(sets.select(F.col("node").alias("b"), F.col("own").alias("y")), "b")
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -125,24 +131,24 @@ def _linked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id reaches: rows of (doc_id, component).
+    """The smallest id that each linked id reaches: rows of (node, component).
 
     Every round takes the smallest label among an id's neighbours and then that
     label's own label, so paths halve. Each round is stored, which keeps the plan
     short and lost executors cheap.
     """
     edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(edges.groupBy(F.col("a").alias("doc_id"))
+    labels = stored(edges.groupBy(F.col("a").alias("node"))
                     .agg(F.min(F.least("a", "b")).alias("component")), "labels")
     while True:
-        near = edges.join(labels, edges["b"] == labels["doc_id"]).groupBy("a") \
+        near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a") \
             .agg(F.min("component").alias("near"))
-        lower = labels.join(near, labels["doc_id"] == near["a"]) \
-            .select("doc_id", F.col("component").alias("old"), F.least("component", "near").alias("to"))
-        jump = labels.select(F.col("doc_id").alias("to"), F.col("component").alias("next"))
-        new = stored(lower.join(jump, "to").select("doc_id", "old", F.least("to", "next")
+        lower = labels.join(near, labels["node"] == near["a"]) \
+            .select("node", F.col("component").alias("old"), F.least("component", "near").alias("to"))
+        jump = labels.select(F.col("node").alias("to"), F.col("component").alias("next"))
+        new = stored(lower.join(jump, "to").select("node", "old", F.least("to", "next")
                                                    .alias("component")), "labels")
-        labels = new.select("doc_id", "component")
+        labels = new.select("node", "component")
         if new.where("component != old").isEmpty():
             return labels
 
@@ -193,64 +199,64 @@ def _qualifying(groups: DataFrame) -> DataFrame:
     return groups.groupBy("key").applyInPandas(bound, "first long, second long").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of (doc_id, text): ``n_shingles`` and ``component_id``.
+def row_groups(docs: DataFrame) -> DataFrame:
+    """Per row of (doc_id, text): its ``node``, doc_id, ``n_shingles`` and ``component``.
 
-    The component is the smallest doc_id reachable by links. Documents with equal
-    sets are represented by the first of them, so a large group of copies costs one
-    comparison. A document without words is linked with nothing. Rows that share a
-    doc_id are one node of the graph.
+    A node is a row's key, so texts that share a doc_id are linked each on its own;
+    the component is the smallest node reachable by links. Documents with equal sets
+    are represented by one of them, so a large group of copies costs one comparison.
+    A document without words is linked with nothing.
     """
     found = stored(sketches(docs), "sketches")
-    equal = found.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("member"))
+    equal = found.where("n > 0").groupBy("same", "n").agg(F.min("node").alias("member"))
     member = equal.select("same", "n", "member")
-    heads = stored(found.where("n > 0").join(member, ["same", "n"]).where("doc_id = member")
-                   .select("doc_id", "n", "keys", "columns").dropDuplicates(["doc_id"]), "set-heads")
-    keyed = heads.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")) \
+    heads = stored(found.where("n > 0").join(member, ["same", "n"]).where("node = member")
+                   .select("node", "n", "keys", "columns").dropDuplicates(["node"]), "set-heads")
+    keyed = heads.select("node", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")) \
         .where("x < y").select("key")
     met = stored(keyed.join(shared, "key"), "buckets")
 
     # The sets of documents that meet another one, computed once for both rounds.
-    own = met.select("doc_id").distinct()
+    own = met.select("node").distinct()
 
     def exact(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"],
+            yield pd.DataFrame({"node": frame["node"],
                                 "own": [s.tobytes() for s in shingle_sets(list(frame["text"]))]})
 
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(own, "doc_id")
-                  .mapInPandas(exact, "doc_id long, own binary").dropDuplicates(["doc_id"]), "sets")
+    sets = stored(docs.select(row_key().alias("node"), "text").join(own, "node")
+                  .mapInPandas(exact, "node long, own binary").dropDuplicates(["node"]), "sets")
 
     # Each document is compared with the centre that it meets most often, so a
     # large group of copies grows together without comparing all its pairs.
-    links, members = None, met.withColumn("component", F.col("doc_id"))
+    links, members = None, met.withColumn("component", F.col("node"))
     for turn in range(CENTER_ROUNDS):
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-        centers = members.groupBy("key").agg(F.min_by("doc_id", order).alias("center"),
+        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        centers = members.groupBy("key").agg(F.min_by("node", order).alias("center"),
                                              F.min_by("component", order).alias("_group"))
         nearest = members.join(centers, "key").where("component != _group") \
-            .groupBy("doc_id", "center").agg(F.count(F.lit(1)).alias("times")) \
-            .groupBy("doc_id").agg(F.max(F.struct("times", "center")).alias("best"))
-        found_links = _linked(sets, nearest.select(F.col("doc_id").alias("a"), F.col("best.center").alias("b")))
+            .groupBy("node", "center").agg(F.count(F.lit(1)).alias("times")) \
+            .groupBy("node").agg(F.max(F.struct("times", "center")).alias("best"))
+        found_links = _linked(sets, nearest.select(F.col("node").alias("a"), F.col("best.center").alias("b")))
         links = stored(found_links if links is None else links.union(found_links), "center-links")
         grouped = components(links)
-        members = stored(met.join(grouped, "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+        members = stored(met.join(grouped, "node", "left").select(
+            "key", "node", F.coalesce("component", "node").alias("component")), "members")
 
     # Groups that still meet in a bucket are opened where the bound allows.
     several = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x < y").select("key")
     open_buckets = stored(members.join(several, "key"), "open-buckets")
-    grown = heads.join(grouped, "doc_id", "left").select(
-        F.coalesce("component", "doc_id").alias("component"), F.col("n").alias("least"), "columns")
+    grown = heads.join(grouped, "node", "left").select(
+        F.coalesce("component", "node").alias("component"), F.col("n").alias("least"), "columns")
     single = grown.join(grouped.select("component").distinct(), "component", "left_anti")
     several_rows = _group_rows(grown.join(grouped.select("component").distinct(), "component", "left_semi"))
     matrix = single.unionByName(several_rows)
     pairs = stored(_qualifying(open_buckets.select("key", "component").distinct()
                                .join(matrix, "component")), "open-groups")
-    side = open_buckets.select("component", "doc_id").distinct().join(heads.drop("keys"), "doc_id") \
-        .select("component", "doc_id", "n", "columns")
+    side = open_buckets.select("component", "node").distinct().join(heads.drop("keys"), "node") \
+        .select("component", "node", "n", "columns")
     # The larger group comes second: its members are matched inside the last join,
     # where the bound between single documents decides at once.
     size = side.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
@@ -266,10 +272,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = stored(_linked(sets, likely), "group-links")
     final = grouped if more.isEmpty() else components(links.union(more))
 
-    own_set = found.select("doc_id", "n", "same").join(member, ["same", "n"], "left")
-    return own_set.join(final.withColumnRenamed("doc_id", "member"), "member", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.coalesce("component", "member", "doc_id").alias("component_id"))
+    own_set = found.select("node", "doc_id", "n", "same").join(member, ["same", "n"], "left")
+    return own_set.join(final.withColumnRenamed("node", "member"), "member", "left").select(
+        "node", "doc_id", F.col("n").alias("n_shingles"),
+        F.coalesce("component", "member", "node").alias("component"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row of (doc_id, text): ``n_shingles`` and ``component_id``, the smallest
+    doc_id of the documents reachable by links."""
+    rows = stored(row_groups(docs), "row-groups")
+    first = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(first, "component").select("doc_id", "n_shingles", "component_id")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_components_equal_comparing_all_pairs(spark):
     assert got == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_texts_that_share_an_id_are_grouped_each_on_its_own(spark):
+    one, two, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
+    rows = [(1, one), (2, two), (5, one + " end"), (5, two + " end"), (5, other), (7, other), (7, other), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect())
+    assert got == [(1, 1), (2, 2), (5, 1), (5, 2), (5, 5), (7, 5), (7, 5), (8, 8)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (2, two), (5, other), (8, "")]
+
+
 def test_repeated_passage_stays_once(spark):
     passage = " ".join(f"Sentence number {k} of the shared passage is here." for k in range(8))
     rows = [(5, "Own start of five. " + passage + " Own end."), (3, passage + "\nOther text."),
