@@ -68,10 +68,13 @@ class _Letters:
         return np.where(inside, self.points[np.where(inside, self.start[word] + place, -1)], 0)
 
 
-def _shared_prefixes(words: _Letters) -> np.ndarray:
-    """Length of the prefix that each word shares with the one before it."""
-    shared = np.zeros(len(words.size), np.int64)
-    same, place = np.arange(1, len(shared)), 0
+def _shared_prefixes(words: _Letters, block: np.ndarray) -> np.ndarray:
+    """Length of the prefix that each word shares with the one before it in its block.
+
+    A 0 follows for the end of the list.
+    """
+    shared = np.zeros(len(block) + 1, np.int64)
+    same, place = 1 + np.flatnonzero(block[1:] == block[:-1]), 0
     while len(same):
         letter = words.at(same, place)
         same = same[(letter == words.at(same - 1, place)) & (letter != 0)]
@@ -80,16 +83,38 @@ def _shared_prefixes(words: _Letters) -> np.ndarray:
     return shared
 
 
-def scan(listed: list[str], first: np.ndarray, end: np.ndarray, queries: list[str]
+def _continued(low: np.ndarray, high: np.ndarray, parent: np.ndarray, letters: np.ndarray,
+               edits: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, range) of the ranges low[k]:high[k] that row k may go on with.
+
+    A row with an edit to spare takes all of them. Any other takes those whose letter is
+    the next one of a prefix that it has reached; letters ascend among the ranges of a parent.
+    """
+    spare = edits.min(axis=0) == 0
+    n = np.where(spare, high - low, 0)
+    row = np.repeat(np.arange(len(low)), n)
+    rows, ranges = [row], [np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + low[row]]
+    key = (parent[:-1] << 32) + letters
+    for k in range(len(edits)):
+        use = ~spare & (edits[k] < _FAR) & (low < high) & (wanted[k] != 0)
+        for other in range(k):  # equal letters lead to the same range
+            use &= (edits[other] >= _FAR) | (wanted[other] != wanted[k])
+        row = np.flatnonzero(use)
+        sought = (parent[low[row]] << 32) + wanted[k][row]
+        at = np.minimum(np.searchsorted(key, sought), len(key) - 1)
+        rows.append(row[key[at] == sought])
+        ranges.append(at[key[at] == sought])
+    return np.concatenate(rows), np.concatenate(ranges)
+
+
+def scan(words: _Letters, shared: np.ndarray, first: np.ndarray, end: np.ndarray, asked: _Letters
          ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, listed word) exactly one edit apart.
+    """Pairs (asked word, word) exactly one edit apart.
 
-    Query k is looked up in the sorted words listed[first[k]:end[k]], which all begin
-    with its first ``KEY`` letters.
+    The words lie sorted in blocks, and ``shared`` tells how much of each is also the
+    beginning of the word before it in its block. Asked word k is looked up in the block
+    first[k]:end[k], which begins with the same ``KEY`` letters.
     """
-    words, asked = _Letters(listed), _Letters(queries)
-    shared = np.r_[_shared_prefixes(words), 0]
-    shared[first] = shared[end] = 0  # blocks share nothing
     query = np.flatnonzero(first < end)
     low, high = first[query], end[query]
     # The row of the matrix for the prefix read so far: edits from it to the query's
@@ -107,11 +132,12 @@ def scan(listed: list[str], first: np.ndarray, end: np.ndarray, queries: list[st
         # Ranges of the words that go on with one more common letter.
         low = low + ends
         breaks = np.flatnonzero(shared <= depth)
-        a, b = np.searchsorted(breaks, low), np.searchsorted(breaks, high)
-        n = np.maximum(b - a, 0)
-        row = np.repeat(np.arange(len(query)), n)
-        child = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n) + a[row]
-        letter = words.at(breaks[child], depth)
+        letters = words.at(breaks[:-1], depth)
+        row, child = _continued(np.searchsorted(breaks, low), np.searchsorted(breaks, high),
+                                np.cumsum(shared[breaks] < depth), letters,
+                                np.stack([before, here, after]),
+                                np.stack([asked.at(query, depth + k) for k in (-1, 0, 1)]))
+        letter = letters[child]
         query, old_before, old_here, old_after = query[row], before[row], here[row], after[row]
         before = np.minimum(old_before + (asked.at(query, depth - 1) != letter), old_here + 1)
         here = np.minimum(np.minimum(old_here + (asked.at(query, depth) != letter), old_after + 1), before + 1)
@@ -128,16 +154,18 @@ def _near_words(frame: pd.DataFrame, reverse: bool) -> Iterator[pd.DataFrame]:
     block = pd.factorize(frame["block"])[0]
     offered, asking = frame["offered"].to_numpy(), np.flatnonzero(frame["asks"])
     listed = frame[offered]
-    text, word, n = listed["text"].to_list(), listed["word"].to_list(), listed["n"].to_numpy()
+    word, n, inside = listed["word"].to_list(), listed["n"].to_numpy(), block[offered]
+    letters = _Letters(listed["text"].to_list())
+    shared = _shared_prefixes(letters, inside)
     # The best word is the most frequent one and of equals the first in order.
     order = sorted(range(len(word)), key=lambda k: (-n[k], word[k]))
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     for k in range(0, len(asking), _SCANNED):
         at = asking[k:k + _SCANNED]
-        first, end = (np.searchsorted(block[offered], block[at], side) for side in ("left", "right"))
+        first, end = (np.searchsorted(inside, block[at], side) for side in ("left", "right"))
         queries = frame.iloc[at]
-        query, near = scan(text, first, end, queries["text"].to_list())
+        query, near = scan(letters, shared, first, end, _Letters(queries["text"].to_list()))
         if reverse:  # words that also begin alike meet in the other order
             begins, own = listed["word"].str[:KEY].to_numpy(), queries["word"].str[:KEY].to_numpy()
             apart = begins[near] != own[query]
