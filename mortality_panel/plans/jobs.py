@@ -18,7 +18,8 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import checks, history, incremental, quality, surveillance
+from mortality_panel.plans import (checks, history, incremental, life_table, nowcast, quality,
+                                   surveillance)
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
 from mortality_panel.session import lasting_work_dir, new_work_dir
@@ -428,3 +429,14 @@ def county_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def death_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveillance.death_spike_alerts(_inputs(spark, tables_dir))
+
+
+def nowcast_recent_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported opioid deaths per state and month, and how many to expect in the end."""
+    return nowcast.nowcast_deaths(_inputs(spark, tables_dir))
+
+
+def cause_deleted_life_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Life expectancy per state and the years of it lost to drug overdoses."""
+    return life_table.cause_deleted_life_table(
+        _inputs(spark, tables_dir), spark.read.parquet(f"{tables_dir}/county_age_population.parquet"))

@@ -42,6 +42,15 @@ def _overdose_deaths(inputs: MortalityInputs, keep: dict) -> DataFrame:
     return co.on_spine(pn.counties(inputs), typed)
 
 
+def people_by_age(inputs: MortalityInputs, age_population: DataFrame) -> DataFrame:
+    """``poptot`` per listed county, input year and age band, where the county's state agrees."""
+    states = inputs.state_codes.select("state_abbr", F.col("state_name").alias("state"))
+    people = age_population.select("state_abbr", "fips", "year", "age_band", "poptot").distinct() \
+        .join(states, "state_abbr").drop("state_abbr")
+    return an.county_years(inputs).select("fips", "state", "year") \
+        .join(people, ["fips", "year", "state"]).drop("state")
+
+
 def age_adjusted_rate(inputs: MortalityInputs, age_population: DataFrame,
                       standard: DataFrame) -> DataFrame:
     """Annual opioid death rate per 100,000 that a county would have with the standard ages.
@@ -52,14 +61,12 @@ def age_adjusted_rate(inputs: MortalityInputs, age_population: DataFrame,
     deaths = co.on_spine(pn.counties(inputs), pn.screened_cohort(inputs, OPIOID)) \
         .groupBy("fips", "year", F.when(F.col("age").between(1, AGE_BANDS), F.col("age"))
                  .otherwise(0).alias("age_band")).agg(F.count(F.lit(1)).alias("deaths"))
-    states = inputs.state_codes.select("state_abbr", F.col("state_name").alias("state"))
-    people = age_population.select("state_abbr", "fips", "year", "age_band", "poptot").distinct() \
-        .join(states, "state_abbr").drop("state_abbr")
+    people = people_by_age(inputs, age_population)
     # Band 0 takes the deaths of unknown age; it has no population and no weight.
     bands = an.county_years(inputs).select(
-        "fips", "state", "year", F.explode(F.sequence(F.lit(0), F.lit(AGE_BANDS))).alias("age_band"))
+        "fips", "year", F.explode(F.sequence(F.lit(0), F.lit(AGE_BANDS))).alias("age_band"))
     joined = bands.join(deaths, ["fips", "year", "age_band"], "left") \
-        .join(people, ["fips", "year", "state", "age_band"], "left") \
+        .join(people, ["fips", "year", "age_band"], "left") \
         .join(standard.select("age_band", "stdpop"), "age_band", "left") \
         .fillna(0, subset=["deaths"])
     known = F.col("age_band") > 0
