@@ -18,7 +18,7 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import (checks, history, incremental, life_table, nowcast, quality,
+from mortality_panel.plans import (checks, disclosure, history, incremental, life_table, nowcast, quality,
                                    surveillance)
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
@@ -440,3 +440,8 @@ def cause_deleted_life_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Life expectancy per state and the years of it lost to drug overdoses."""
     return life_table.cause_deleted_life_table(
         _inputs(spark, tables_dir), spark.read.parquet(f"{tables_dir}/county_age_population.parquet"))
+
+
+def hierarchical_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly opioid deaths of counties, states and the nation, no small count revealed."""
+    return disclosure.protected_opioid_deaths(_inputs(spark, tables_dir))

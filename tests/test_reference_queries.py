@@ -17,7 +17,9 @@ from mortality_panel.plans.oracle import oracle_queries
 # Jobs that rebuild the same panel through storage are tested on small built
 # tables in test_incremental.py; comparing them here would repeat that work.
 SLOW = {"yearly_panel_append", "late_file_upsert", "resumable_panel_build"}
-NAMES = sorted(n for n in oracle_queries() if hasattr(jobs, n) and n not in SLOW)
+# Compared within rounding in test_nowcast.py: its products depend on their order.
+ROUNDED = {"nowcast_recent_deaths"}
+NAMES = sorted(n for n in oracle_queries() if hasattr(jobs, n) and n not in SLOW | ROUNDED)
 
 
 @pytest.mark.parametrize("name", NAMES)
