@@ -26,11 +26,14 @@ def _year_part(year: int) -> str:
 
 # ------------------------------------------------------------------ yearly outputs
 
-def write_yearly(panel: DataFrame, root: str, years: list[int], fmt: str = "csv") -> None:
-    """Write one output per year, all in one job; a rerun of a year supersedes it."""
+def write_yearly(panel: DataFrame, root: str, years: list[int], fmt: str = "csv") -> str:
+    """Write one output per year, all in one job; a rerun of a year supersedes it.
+
+    Returns the attempt id.
+    """
     dated = panel.where(F.col("year").isin(list(years))).withColumn("panel_year", F.col("year"))
-    pf.write_parts(dated.repartition("panel_year"), root, "panel_year",
-                   [_year_part(y) for y in years], fmt)
+    return pf.write_parts(dated.repartition(max(1, len(years)), "panel_year"), root, "panel_year",
+                          [_year_part(y) for y in years], fmt)
 
 
 def read_yearly(spark, root: str, years: list[int], spec: PanelSpec, fmt: str = "csv") -> DataFrame:
@@ -45,13 +48,29 @@ def yearly_append(inputs: MortalityInputs, spec: PanelSpec, root: str, fmt: str
     ``root/combined``, so a rerun cannot read the combined table as input.
     """
     spark = inputs.death_lines.sparkSession
-    years = inputs.years
-    yearly_root = f"{root}/yearly"
-    write_yearly(pn.build_panel(inputs, spec), yearly_root, years, fmt)
-    stacked = read_yearly(spark, yearly_root, years, spec, fmt)
-    combined_root = f"{root}/combined"
-    attempt = pf.write_combined(stacked, combined_root, fmt)
-    return pf.read_part(spark, combined_root, "combined", attempt, fmt, spec.columns)
+    panel = pn.build_panel(inputs, spec)  # its scan also finds the input years
+    write_yearly(panel, f"{root}/yearly", inputs.years, fmt)
+    stacked = read_yearly(spark, f"{root}/yearly", inputs.years, spec, fmt)
+    pf.write_combined(stacked, f"{root}/combined", len(inputs.years), fmt)
+    return pf.read_parts(spark, f"{root}/combined", ["combined"], fmt, spec.columns)
+
+
+def publish_panel(inputs: MortalityInputs, spec: PanelSpec, root: str) -> DataFrame:
+    """Build the panel once, store it per year and write the combined table as CSV.
+
+    Returns the stored years. They are kept as parquet, so the combined table and the
+    caller read them without parsing text.
+    """
+    spark = inputs.death_lines.sparkSession
+    panel = pn.build_panel(inputs, spec)  # its scan also finds the input years
+    if not inputs.years:  # no records, no rows
+        return panel
+    yearly = f"{root}/yearly"
+    attempt = write_yearly(panel, yearly, inputs.years, "parquet")
+    stored = spark.read.schema(panel.schema).parquet(
+        *[pf.part_path(yearly, _year_part(y), attempt) for y in inputs.years])
+    pf.write_combined(stored, f"{root}/combined", len(inputs.years))
+    return stored
 
 
 def publish_file(inputs: MortalityInputs, spec: PanelSpec, root: str) -> str:
@@ -61,7 +80,7 @@ def publish_file(inputs: MortalityInputs, spec: PanelSpec, root: str) -> str:
     :func:`mortality_panel.sources.panel_files.write_single_csv`.
     """
     spark = inputs.death_lines.sparkSession
-    panel = pn.build_panel(inputs, spec)
+    panel = pn.build_panel(inputs, spec)  # its scan also finds the input years
     write_yearly(panel, f"{root}/yearly", inputs.years)
     return pf.write_single_csv(read_yearly(spark, f"{root}/yearly", inputs.years, spec),
                                f"{root}/published")
@@ -116,7 +135,7 @@ def _commit_version(table: DataFrame, files: DataFrame, root: str, version: int)
     files.select("file_name", F.lit(version).cast("long").alias("version"),
                  F.lit(attempt).alias("attempt")).distinct() \
         .write.mode("append").parquet(_files_log(root))
-    pf.commit(spark, root, _version_part(version), attempt)
+    pf.commit(spark, root, _version_part(version), attempt, table.columns)
 
 
 def _input_file_names(death_lines: DataFrame) -> DataFrame:

@@ -247,8 +247,8 @@ def population_join_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ panels
 
 def _published(spark: SparkSession, tables_dir: str, panel: str) -> DataFrame:
-    """Write a panel per input year and combined, and return the combined output."""
-    return incremental.yearly_append(_inputs(spark, tables_dir), panel, new_work_dir(spark, "panel"))
+    """Write a panel per input year and combined, and return it."""
+    return incremental.publish_panel(_inputs(spark, tables_dir), panel, new_work_dir(spark, "panel"))
 
 
 def opioid_county_month_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ appended to the commit log, a small parquet table. Readers take the latest
 committed attempt of each part, so a rerun replaces a year's output without
 adding rows, and a write that stopped half-way is never read.
 
-CSV outputs are read back one folder at a time and aligned by column name,
-never by position: a multi-file CSV read would take every file's columns in
-the first file's order.
+The log also keeps each part's columns, so CSV outputs are read without looking at
+their headers first. They are aligned by column name, never by position: only parts
+with the same columns in the same order are read together.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from mortality_panel.functions.keys import PANEL_KEYS
 
-COMMIT_SCHEMA = "part string, attempt string, committed_at timestamp"
+COMMIT_SCHEMA = "part string, attempt string, committed_at timestamp, columns array<string>"
 # Spark types of the panel columns that are not counts.
 KEY_TYPES = {
     "fips": T.IntegerType(), "county": T.StringType(), "state": T.StringType(),
@@ -65,51 +65,56 @@ def write_part(df: DataFrame, root: str, part: str, fmt: str = "parquet") -> str
     return attempt
 
 
-def write_parts(df: DataFrame, root: str, by: str, parts: Sequence[str], fmt: str) -> None:
-    """Write the parts ``<by>=<value>`` of ``df`` in one job and commit them together."""
+def write_parts(df: DataFrame, root: str, by: str, parts: Sequence[str], fmt: str) -> str:
+    """Write the parts ``<by>=<value>`` of ``df`` in one job and commit them together.
+
+    Returns the attempt id.
+    """
     attempt = new_attempt()
     writer = df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(by, "attempt")
     writer = writer.options(**CSV_WRITE_OPTIONS) if fmt == "csv" else writer
     writer.format(fmt).save(f"{root}/data")
-    commit(df.sparkSession, root, parts, attempt)
+    commit(df.sparkSession, root, parts, attempt, [c for c in df.columns if c != by])
+    return attempt
 
 
-def commit(spark: SparkSession, root: str, parts: str | Sequence[str], attempt: str) -> None:
+def commit(spark: SparkSession, root: str, parts: str | Sequence[str], attempt: str,
+           columns: Sequence[str]) -> None:
     """Make an attempt visible: append one row per part to the commit log."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(p, attempt, now) for p in ([parts] if isinstance(parts, str) else parts)]
+    rows = [(p, attempt, now, list(columns)) for p in ([parts] if isinstance(parts, str) else parts)]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append") \
         .parquet(f"{root}/_commits")
 
 
-def committed(spark: SparkSession, root: str) -> dict[str, str]:
-    """Latest committed attempt of each part (one small row per part)."""
+def latest_commits(spark: SparkSession, root: str) -> dict[str, tuple[str, list[str]]]:
+    """Latest committed attempt of each part and its columns (one small row per part)."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-        rows = log.groupBy("part").agg(F.max_by("attempt", "committed_at").alias("attempt")) \
-            .collect()
+        rows = log.groupBy("part").agg(F.max_by(F.struct("attempt", "columns"), "committed_at").alias("last")) \
+            .select("part", "last.*").collect()
     except Exception as err:  # the log does not exist before the first commit
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return {}
         raise
-    return {r["part"]: r["attempt"] for r in rows}
+    return {r["part"]: (r["attempt"], r["columns"]) for r in rows}
+
+
+def committed(spark: SparkSession, root: str) -> dict[str, str]:
+    """Latest committed attempt of each part."""
+    return {part: attempt for part, (attempt, _) in latest_commits(spark, root).items()}
 
 
 def write_committed(df: DataFrame, root: str, part: str, fmt: str = "parquet") -> str:
     """Write a part and commit it; returns the attempt id."""
     attempt = write_part(df, root, part, fmt)
-    commit(df.sparkSession, root, part, attempt)
+    commit(df.sparkSession, root, part, attempt, df.columns)
     return attempt
 
 
-def read_part(spark: SparkSession, root: str, part: str, attempt: str, fmt: str = "parquet",
-              columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one committed part; CSV columns are typed by name when given."""
-    path = part_path(root, part, attempt)
-    if fmt != "csv":
-        return spark.read.parquet(path)
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return conform(df, columns) if columns else df
+def read_part(spark: SparkSession, root: str, part: str, attempt: str) -> DataFrame:
+    """Read one committed part that was stored as parquet."""
+    return spark.read.parquet(part_path(root, part, attempt))
 
 
 def conform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,20 +134,31 @@ def conform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_parts(spark: SparkSession, root: str, parts: Sequence[str], fmt: str,
                columns: Sequence[str]) -> DataFrame:
     """Stack committed parts, each aligned to ``columns`` by name."""
-    latest = committed(spark, root)
-    frames = [conform(read_part(spark, root, p, latest[p], fmt), columns)
-              for p in parts if p in latest]
-    if not frames:
-        return spark.createDataFrame([], panel_schema(columns))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    latest = latest_commits(spark, root)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for part in parts:
+        if part in latest:
+            attempt, stored = latest[part]
+            alike.setdefault(tuple(stored), []).append(part_path(root, part, attempt))
+    out = spark.createDataFrame([], panel_schema(columns)) if not alike else None
+    for stored, paths in alike.items():
+        if fmt == "csv":
+            text = T.StructType([T.StructField(c, T.StringType()) for c in stored])
+            frame = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(paths)
+        else:
+            frame = spark.read.schema(panel_schema(stored)).parquet(*paths)
+        frame = conform(frame, columns)
+        out = frame if out is None else out.unionByName(frame)
     return out
 
 
-def write_combined(panel: DataFrame, root: str, fmt: str = "csv") -> str:
-    """Write the combined panel sorted by fips, year, month, and commit it."""
-    ordered = panel.orderBy(*[F.col(k).asc() for k in PANEL_KEYS])
+def write_combined(panel: DataFrame, root: str, tasks: int, fmt: str = "csv") -> str:
+    """Write the combined panel sorted by fips, year, month, and commit it.
+
+    ``tasks`` write ranges of it side by side; without a number, Spark would give a small
+    table to a single task.
+    """
+    ordered = panel.repartitionByRange(max(1, tasks), *PANEL_KEYS).sortWithinPartitions(*PANEL_KEYS)
     return write_committed(ordered, root, "combined", fmt)
 
 

@@ -86,3 +86,23 @@ def test_resumable_build_after_stop(spark, inputs, tmp_path):
     # A further run commits nothing new.
     incremental.resumable_build(inputs, spec.OPIOID_RATE, root)
     assert spark.read.parquet(os.path.join(root, "_commits")).count() == len(inputs.years)
+
+
+def test_publishing_scans_the_records_once(spark, inputs, tmp_path):
+    """Every read of the record table goes through this counter."""
+    reads = spark.sparkContext.accumulator(0)
+    lines = inputs.death_lines
+    names = lines.select("file_name").distinct().count()
+
+    def counted(frames):
+        for frame in frames:
+            reads.add(len(frame))
+            yield frame
+
+    watched = inputs.with_death_lines(lines.mapInPandas(counted, lines.schema))
+    got = incremental.publish_panel(watched, spec.OPIOID_RATE, str(tmp_path / "published"))
+    expected = panel.build_panel(inputs, spec.OPIOID_RATE)
+    assert rows_of(got, got.columns) == rows_of(expected, got.columns)
+    assert names and reads.value == lines.count()
+    combined = pf.read_parts(spark, str(tmp_path / "published/combined"), ["combined"], "csv", got.columns)
+    assert rows_of(combined, got.columns) == rows_of(expected, got.columns)
