@@ -29,6 +29,7 @@ BANDS, ROWS = 40, 4
 # Rounds that compare documents with one centre per bucket before groups are compared.
 CENTER_ROUNDS = 3
 COLUMNS = 256  # a power of two
+TILE = 128  # members of a large group that are compared at a time
 _TEXT_BLOCK = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -113,21 +114,15 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _linked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose sets overlap by at least ``PERCENT`` of their union."""
+    """Those pairs (a, b) whose sets overlap by at least ``PERCENT`` of their union.
+
+    The sets are compared where they are joined, so no batch of them has to fit a
+    Python worker.
+    """
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("own").alias("x")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("own").alias("y")), "b")
-
-    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keep = np.zeros(len(frame), bool)
-            for k, (x, y) in enumerate(zip(frame["x"], frame["y"], strict=True)):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                merged = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((merged[1:] == merged[:-1]).sum())
-                keep[k] = 100 * shared >= PERCENT * (len(merged) - shared)
-            yield frame.loc[keep, ["a", "b"]]
-
-    return both.select("a", "b", "x", "y").mapInPandas(check, "a long, b long")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where((100 + PERCENT) * shared >= PERCENT * (F.size("x") + F.size("y"))).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,6 +194,54 @@ def _qualifying(groups: DataFrame) -> DataFrame:
     return groups.groupBy("key").applyInPandas(bound, "first long, second long").distinct()
 
 
+def _tile_links(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between the asking documents and the members of one tile, one per group at most."""
+    asks = frame["asks"].to_numpy()
+    asking, members = frame[asks], frame[~asks]
+    sizes, columns = members["n"].to_numpy(), np.stack(members["columns"].to_list() or [np.zeros(COLUMNS, int)])
+    own, nodes = members["own"].to_list(), members["node"].to_numpy()
+    links, done = [], set()
+    for group, node, n, counts, mine in asking[["component", "node", "n", "columns", "own"]].itertuples(index=False):
+        if group in done or not len(members):
+            continue
+        most = np.minimum(columns, counts).sum(axis=1)
+        likely = np.flatnonzero((100 + PERCENT) * most >= PERCENT * (sizes + n))
+        for k in likely[np.argsort(-most[likely])]:
+            shared = len(np.intersect1d(mine, own[k], assume_unique=True))
+            if (100 + PERCENT) * shared >= PERCENT * (n + sizes[k]):
+                links.append((node, nodes[k]))
+                done.add(group)
+                break
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _opened_tiles(pairs: DataFrame, side: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between large groups and others, found tile by tile.
+
+    Members of ``large`` and the documents of the groups that may match it are dealt into
+    tiles, and every two tiles meet once. One link joins two groups, so a document that is
+    close to thousands of copies costs one row per tile and gives one link.
+    """
+    docs = side.join(sets, "node")
+    asking = pairs.join(docs.withColumnRenamed("component", "small"), "small") \
+        .withColumnRenamed("small", "component")
+    members = pairs.select("large").distinct().join(docs.withColumnRenamed("component", "large"), "large") \
+        .withColumn("component", F.col("large"))
+    tiles = F.ceil(F.count(F.lit(1)) / TILE)
+    dealt = asking.groupBy("large").agg(tiles.alias("rows")) \
+        .join(members.groupBy("large").agg(tiles.alias("cols")), "large")
+    columns = ["large", "component", "node", "n", "columns", "own"]
+
+    def placed(documents: DataFrame, mine: str, other: str, asks: bool) -> DataFrame:
+        return documents.select(*columns).join(dealt, "large") \
+            .withColumn(f"{mine}_at", F.pmod(F.xxhash64("node"), F.col(mine))) \
+            .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))) \
+            .select(*columns, "rows_at", "cols_at", F.lit(asks).alias("asks"))
+
+    return placed(asking, "rows", "cols", True).union(placed(members, "cols", "rows", False)) \
+        .groupBy("large", "rows_at", "cols_at").applyInPandas(_tile_links, "a long, b long")
+
+
 def row_groups(docs: DataFrame) -> DataFrame:
     """Per row of (doc_id, text): its ``node``, doc_id, ``n_shingles`` and ``component``.
 
@@ -223,10 +266,10 @@ def row_groups(docs: DataFrame) -> DataFrame:
     def exact(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"node": frame["node"],
-                                "own": [s.tobytes() for s in shingle_sets(list(frame["text"]))]})
+                                "own": [s.view(np.int64) for s in shingle_sets(list(frame["text"]))]})
 
     sets = stored(docs.select(row_key().alias("node"), "text").join(own, "node")
-                  .mapInPandas(exact, "node long, own binary").dropDuplicates(["node"]), "sets")
+                  .mapInPandas(exact, "node long, own array<long>").dropDuplicates(["node"]), "sets")
 
     # Each document is compared with the centre that it meets most often, so a
     # large group of copies grows together without comparing all its pairs.
@@ -262,14 +305,17 @@ def row_groups(docs: DataFrame) -> DataFrame:
     size = side.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     sized = pairs.join(size.toDF("first", "n_first"), "first").join(size.toDF("second", "n_second"), "second")
     swap = F.col("n_first") > F.col("n_second")
-    ordered = sized.select(F.when(swap, F.col("second")).otherwise(F.col("first")).alias("small"),
-                           F.when(swap, F.col("first")).otherwise(F.col("second")).alias("large"))
+    every = stored(sized.select(F.when(swap, F.col("second")).otherwise(F.col("first")).alias("small"),
+                                F.when(swap, F.col("first")).otherwise(F.col("second")).alias("large"),
+                                F.greatest("n_first", "n_second").alias("members")), "group-pairs")
+    ordered = every.where(F.col("members") <= TILE // 8).drop("members")
+    crowded = every.where(F.col("members") > TILE // 8).drop("members")
     near = (100 + PERCENT) * _overlap(F.col("columns_a"), F.col("columns_b")) \
         >= PERCENT * (F.col("n_a") + F.col("n_b"))
     likely = ordered.join(side.toDF("small", "a", "n_a", "columns_a"), "small") \
         .join(side.toDF("group", "b", "n_b", "columns_b"), (F.col("large") == F.col("group")) & near) \
         .select("a", "b")
-    more = stored(_linked(sets, likely), "group-links")
+    more = stored(_linked(sets, likely).union(_opened_tiles(crowded, side, sets)), "group-links")
     final = grouped if more.isEmpty() else components(links.union(more))
 
     own_set = found.select("node", "doc_id", "n", "same").join(member, ["same", "n"], "left")

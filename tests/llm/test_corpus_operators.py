@@ -28,7 +28,9 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset()
 
 
-def test_components_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("tile", [8, 128])
+def test_components_equal_comparing_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
     rng = np.random.default_rng(3)
     texts: list[str | None] = [None, "", " ", "one two", "One  two", "one two three"]
     for _ in range(12):
