@@ -18,8 +18,8 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import (checks, disclosure, history, incremental, life_table, nowcast, quality,
-                                   surveillance)
+from mortality_panel.plans import (change_points, checks, disclosure, history, incremental, life_table,
+                                   nowcast, quality, surveillance)
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
 from mortality_panel.session import lasting_work_dir, new_work_dir
@@ -445,3 +445,8 @@ def cause_deleted_life_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hierarchical_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly opioid deaths of counties, states and the nation, no small count revealed."""
     return disclosure.protected_opioid_deaths(_inputs(spark, tables_dir))
+
+
+def county_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of months in which a county kept one opioid death rate."""
+    return change_points.county_change_points(_inputs(spark, tables_dir))
