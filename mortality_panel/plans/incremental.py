@@ -88,7 +88,9 @@ def publish_file(inputs: MortalityInputs, spec: PanelSpec, root: str) -> str:
 
 # ------------------------------------------------------------------ late files
 
-FILES_SCHEMA = "file_name string, version long, attempt string"
+# A file may land in several parts, so a part is known by its file's name and its landing time.
+LANDING = ("file_name", "file_modified")
+FILES_SCHEMA = "file_name string, file_modified timestamp, version long, attempt string"
 
 
 def _files_log(root: str) -> str:
@@ -113,7 +115,7 @@ def read_table(spark, root: str) -> DataFrame:
 
 
 def merged_files(spark, root: str) -> DataFrame:
-    """Files merged into a committed version of the table."""
+    """Landed files that are part of a committed version of the table."""
     try:
         log = spark.read.schema(FILES_SCHEMA).parquet(_files_log(root))
     except Exception as err:  # no file has been merged yet
@@ -132,18 +134,18 @@ def _commit_version(table: DataFrame, files: DataFrame, root: str, version: int)
     """Write the table version and its file list, then publish the version."""
     spark = table.sparkSession
     attempt = pf.write_part(table, root, _version_part(version))
-    files.select("file_name", F.lit(version).cast("long").alias("version"),
+    files.select(*LANDING, F.lit(version).cast("long").alias("version"),
                  F.lit(attempt).alias("attempt")).distinct() \
         .write.mode("append").parquet(_files_log(root))
     pf.commit(spark, root, _version_part(version), attempt, table.columns)
 
 
-def _input_file_names(death_lines: DataFrame) -> DataFrame:
-    return death_lines.where(is_record_file()).select("file_name").distinct()
+def _landed_files(death_lines: DataFrame) -> DataFrame:
+    return death_lines.where(is_record_file()).select(*LANDING).distinct()
 
 
 def upsert_files(inputs: MortalityInputs, spec: PanelSpec, root: str) -> DataFrame:
-    """Merge every input file not yet merged into the stored panel table.
+    """Merge what landed and is not yet part of the stored panel table.
 
     Counts of new files are added to the affected county-month rows; a year
     first seen adds its whole grid; other rows keep their values. The new
@@ -152,11 +154,11 @@ def upsert_files(inputs: MortalityInputs, spec: PanelSpec, root: str) -> DataFra
     """
     spark = inputs.death_lines.sparkSession
     version = current_version(spark, root)
-    done = merged_files(spark, root).select("file_name")
-    new_files = _input_file_names(inputs.death_lines).join(done, "file_name", "left_anti")
+    done = merged_files(spark, root).select(*LANDING)
+    new_files = _landed_files(inputs.death_lines).join(done, list(LANDING), "left_anti")
     if version is not None and new_files.isEmpty():
         return read_table(spark, root)
-    new_lines = inputs.death_lines.join(done, "file_name", "left_anti")
+    new_lines = inputs.death_lines.join(done, list(LANDING), "left_anti")
     delta_inputs = inputs.with_death_lines(new_lines)
     counts = pn.panel_counts(pn.valid_records(delta_inputs, spec.drug_set,
                                               columns=pn.LABEL_INPUTS), spec)

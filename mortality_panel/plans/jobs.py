@@ -33,9 +33,13 @@ def _inputs(spark: SparkSession, tables_dir: str) -> MortalityInputs:
     return MortalityInputs.from_dir(spark, tables_dir)
 
 
+# Raised when the layout of stores changes, so a store of an earlier layout is left alone.
+STORE_LAYOUT = 2
+
+
 def _store(spark: SparkSession, tables_dir: str, job: str) -> str:
     """The job's store: the same on every run over the same input files."""
-    return lasting_work_dir(spark, f"{job}-{fingerprint(spark, tables_dir)}")
+    return lasting_work_dir(spark, f"{job}-{STORE_LAYOUT}-{fingerprint(spark, tables_dir)}")
 
 
 # ------------------------------------------------------------------ input lines

@@ -74,6 +74,17 @@ def test_late_files_upsert_for_any_cutoff(spark, inputs, tmp_path):
         assert rows_of(again, spec.OPIOID_RATE.columns) == expected
 
 
+def test_a_file_that_lands_in_two_parts_loses_nothing(spark, inputs, tmp_path):
+    # Made-up records: the second one of the file lands after the cut-off.
+    line = LATE[0][2]
+    parts = [(SUPP_2018, 30 + k, line, dt.datetime(2020, 5 + k, 1)) for k in range(3)]
+    both = inputs.with_death_lines(inputs.death_lines.union(
+        spark.createDataFrame(parts, inputs.death_lines.schema)))
+    got = incremental.upsert_late_files(both, spec.OPIOID_RATE, str(tmp_path / "parts"), dt.datetime(2020, 5, 15))
+    expected = panel.build_panel(both, spec.OPIOID_RATE)
+    assert rows_of(got, got.columns) == rows_of(expected, got.columns)
+
+
 def test_resumable_build_after_stop(spark, inputs, tmp_path):
     root = str(tmp_path / "resume")
     expected = rows_of(panel.build_panel(inputs, spec.OPIOID_RATE), spec.OPIOID_RATE.columns)
