@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mortality_panel.functions.keys import PANEL_KEYS, fips_bymonth, yearmonth
@@ -61,6 +61,11 @@ def densify(spine: DataFrame, counts: DataFrame, count_cols: Sequence[str],
     return joined.fillna(0, subset=list(count_cols))
 
 
+def _folded(name: str) -> Column:
+    """A name in lower case without surrounding white space, tabs and line breaks included."""
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+
 def unmatched_county_states(counties: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Named counties whose state matches no crosswalk name exactly.
 
@@ -69,7 +74,7 @@ def unmatched_county_states(counties: DataFrame, state_codes: DataFrame) -> Data
     """
     exact = state_codes.select(F.col("state_name").alias("state"))
     missing = counties.join(exact, "state", "left_anti")
-    folded = state_codes.select(F.lower(F.trim("state_name")).alias("_key"),
+    folded = state_codes.select(_folded("state_name").alias("_key"),
                                 F.col("state_name").alias("folded_match"))
-    keyed = missing.withColumn("_key", F.lower(F.trim("state")))
+    keyed = missing.withColumn("_key", _folded("state"))
     return keyed.join(folded, "_key", "left").select("fips", "county", "state", "folded_match")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from mortality_panel.plans import checks, quality
+import golden
+from mortality_panel.operators.geography import unmatched_county_states
+from mortality_panel.plans import checks, incremental, quality, spec
 from mortality_panel.session import is_local, new_work_dir
 from mortality_panel.sources.records import scan_record_files
+from mortality_panel.sources.tables import MortalityInputs
 
 
 def test_only_single_process_masters_are_local():
@@ -36,3 +39,18 @@ def test_broken_law_stops_the_job(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(checks.pn, "build_panels", lambda *a: {k: df.union(df) for k, df in whole(*a).items()})
     with pytest.raises(ValueError, match="unique_keys"):
         checks.check_panels(inputs)
+
+
+def test_state_names_match_without_case_and_white_space(spark):
+    counties = spark.createDataFrame([(1, "A", "\talabama \n"), (2, "B", "Alabama"), (3, "C", "Ala bama")],
+                                     "fips int, county string, state string")
+    states = spark.createDataFrame([("Alabama", 1, "AL")], "state_name string, state_fips int, state_abbr string")
+    got = unmatched_county_states(counties, states).collect()
+    assert sorted((r.fips, r.folded_match) for r in got) == [(1, "Alabama"), (3, None)]
+
+
+def test_no_records_publish_an_empty_panel(spark, tmp_path):
+    inputs = MortalityInputs.from_dir(spark, golden.write_tables(spark, str(tmp_path / "tables")))
+    empty = inputs.with_death_lines(inputs.death_lines.limit(0))
+    got = incremental.publish_panel(empty, spec.OPIOID_RATE, str(tmp_path / "panel"))
+    assert got.columns == spec.OPIOID_RATE.columns and got.count() == 0
