@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import n_words, read_table, stored
+from mortality_panel.llm.common import free_name, n_words, read_table, stored
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -118,11 +118,12 @@ def with_repeats(docs: DataFrame, shares: DataFrame, salt: str = "mix") -> DataF
     broadcasts it while it is small. The choice depends on doc_id and ``salt``
     alone: reruns agree, and rows with the same doc_id are taken or left together.
     """
-    given = shares.select(*[F.col(c).alias(f"_{c}") for c in shares.columns])
+    own = {c: free_name(docs, f"_{c}") for c in shares.columns}
+    given = shares.select(*[F.col(c).alias(name) for c, name in own.items()])
     kept = [F.col(c) for c in docs.columns if c not in ("repeats", "source_size", "target")]
-    return docs.join(given, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *kept, F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_repeats") + (_hash(salt) < F.col("_below")).cast("long")).alias("repeats"))
+    return docs.join(given, F.col("source").eqNullSafe(F.col(own["source"]))).select(
+        *kept, F.col(own["source_size"]).alias("source_size"), F.col(own["target"]).alias("target"),
+        (F.col(own["repeats"]) + (_hash(salt) < F.col(own["below"])).cast("long")).alias("repeats"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

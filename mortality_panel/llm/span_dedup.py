@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table
+from mortality_panel.llm.common import free_name, read_table
 from mortality_panel.session import ship_package
 
 PASSAGE = 51  # words of the shortest passage that is always found
@@ -158,19 +158,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .where("times > 1").select("span", "first")
     # Both sides are shuffled by span only, so Spark can split a very common one.
     later = found.join(firsts, "span").where(rank > F.col("first"))
+    own_id, own_version, own_places = (free_name(docs, n) for n in ("_doc", "_version", "_places"))
     places = later.select("doc_id", "version", "place") \
         .union(spans(docs, again=True).select("doc_id", "version", "place")) \
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")) \
-        .agg(F.collect_set("place").alias("_places"))
+        .groupBy(F.col("doc_id").alias(own_id), F.col("version").alias(own_version)) \
+        .agg(F.collect_set("place").alias(own_places))
     version = (F.crc32(F.coalesce(F.col("text"), F.lit(""))) - (1 << 31)).cast("int")
-    marked = docs.join(places, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc"))
-                       & (version == F.col("_version")), "left").drop("_doc", "_version")
+    marked = docs.join(places, F.col("doc_id").cast("long").eqNullSafe(F.col(own_id))
+                       & (version == F.col(own_version)), "left").drop(own_id, own_version)
     kept = [c for c in docs.columns if c != "n_removed"]
 
     def shorten(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, removed = list(frame["text"]), np.zeros(len(frame), np.int64)
-            for k, places in enumerate(frame["_places"]):
+            for k, places in enumerate(frame[own_places]):
                 if places is None or not len(places):
                     continue
                 begins, first, end, _ = next(_layout([texts[k]]))
@@ -184,7 +185,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield frame[kept].assign(text=texts, n_removed=removed)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept]
-    return marked.select(*kept, "_places").mapInPandas(
+    return marked.select(*kept, own_places).mapInPandas(
         shorten, ", ".join([*fields, "n_removed long"]))
 
 

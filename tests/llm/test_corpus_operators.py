@@ -11,7 +11,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from mortality_panel.llm import near_duplicates, sequence_packing, span_dedup, token_files, vector_search
+from mortality_panel.llm import (
+    near_duplicates,
+    sequence_packing,
+    source_mixing,
+    span_dedup,
+    token_files,
+    vector_search,
+)
 from mortality_panel.llm.tokens import TextEncoder, tokenizer_path
 from mortality_panel.session import new_work_dir, ship_package
 
@@ -184,3 +191,19 @@ def test_pipeline_stages_keep_the_document_columns(spark, data_root):
         kept = stage(spark, docs, tables)
         assert kept.columns == docs.columns and 0 < kept.count(), name
     assert corpus_pipeline.run(spark, tables).where("length > 4096").count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    passage = " ".join(f"Sentence number {k} of the shared passage is here." for k in range(8))
+    extra = ["_doc", "_version", "_places", "_source", "_target", "_below", "_repeats", "_source_size"]
+    rows = [(k, passage if k < 2 else f"Other text {k}.", "web", *[f"{k}"] * len(extra)) for k in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    cut = span_dedup.remove_repeats(docs).collect()
+    mixed = source_mixing.with_repeats(docs, source_mixing.source_shares(docs)).collect()
+    assert len(cut) == len(mixed) == 4
+    assert all(r[c] == str(r["doc_id"]) for r in [*cut, *mixed] for c in extra)
+    assert sorted(r["n_removed"] > 0 for r in cut) == [False] * 3 + [True]
+    named = docs.selectExpr("doc_id", "text", "source", "_doc AS _row", "_doc AS _copy", "_doc AS n_chars")
+    assert {r["_copy"] for r in corpus_pipeline.mix_sources(spark, named, "").collect()} <= set("0123")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, named.where("doc_id < 2"), "").collect()
+    assert [(r["doc_id"], r["_row"]) for r in kept] == [(0, "0")]
