@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mortality_panel.llm import near_duplicates, sequence_packing, source_mixing, span_dedup, toxicity
-from mortality_panel.llm.common import read_table, stored
+from mortality_panel.llm.common import free_name, read_table, stored
 from mortality_panel.llm.tokens import tokenizer_path
 from mortality_panel.session import ship_package
 
@@ -27,10 +27,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep the first row of every group of near duplicates, and one of exact copies."""
     ship_package(spark)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    row = free_name(docs, "_row")
     first = near_duplicates.row_groups(docs.select("doc_id", "text")).groupBy("component") \
-        .agg(F.min_by("node", order).alias("_row")).select("_row")
-    return docs.withColumn("_row", near_duplicates.row_key()).join(first, "_row", "left_semi") \
-        .dropDuplicates(["_row"]).select(*docs.columns)
+        .agg(F.min_by("node", order).alias(row)).select(row)
+    return docs.withColumn(row, near_duplicates.row_key()).join(first, row, "left_semi") \
+        .dropDuplicates([row]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Leave out or repeat documents so that the sources reach their target weights."""
     shares = source_mixing.source_shares(docs)
     return source_mixing.with_repeats(docs, shares).where("repeats > 0") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))) \
+        .withColumn(free_name(docs, "_copy"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))) \
         .select(*docs.columns)
 
 
