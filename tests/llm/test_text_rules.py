@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from mortality_panel.llm import language_id, main_text, quality_rules, source_mixing, toxicity
+from mortality_panel.llm.page_examples import PAGES
 from mortality_panel.session import ship_package
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -129,6 +130,32 @@ def test_main_text_of_a_page():
     assert [main_text.main_text(h) for h in (None, "", "<p>", "<nav>Menu</nav>")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article><div class="article-header"><h1>Big news</h1></div><p>It is here.</p></article>',
+     "Big news It is here."),
+    ('<article><h2 class="entry-header">Big news</h2><p>It is here.</p></article>', "Big news It is here."),
+    ('<article><p>Start.</p><section id="related-work"><h2>Related work</h2><p>Some did this.</p></section>'
+     "</article>", "Start. Related work Some did this."),
+    ("<body><p>I wrote this</p><p>5 &lt; 6 and <b>x</b></p></body>", "I wrote this 5 < 6 and x"),
+    ('<body class="has-sidebar"><form><article><p>Kept</p></article></form></body>', "Kept"),
+    ('<main><p>Kept.</p><ol class="comment-list"><li><article>Well said, all of it.</article></ol></main>',
+     "Kept."),
+    ('<article><p>Kept.</p><div class="ad">Buy this long and lovely thing today.</div><p>Too</p></article>',
+     "Kept. Too"),
+])
+def test_main_text_does_not_hang_on_one_word(html, text):
+    assert main_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("left_out", range(len(PAGES)))
+def test_weights_hold_on_a_page_they_were_not_learned_from(left_out):
+    weights = main_text.fit_weights(PAGES[:left_out] + PAGES[left_out + 1:])
+    blocks, texts = main_text.read_blocks(PAGES[left_out])
+    known = np.array([t.startswith("+") for t in texts])
+    found = main_text.block_features(blocks, [t.removeprefix("+") for t in texts]) @ weights > 0
+    assert (found == known).mean() >= 0.75
+
+
 def test_minimum_cut_equals_trying_every_labelling():
     rng = np.random.default_rng(2)
     for _ in range(200):
