@@ -9,6 +9,8 @@ from mortality_panel.session import new_work_dir
 
 # The white space that separates words: space, tab, and the line and page breaks.
 SPACES = " \t\n\x0b\x0c\r"
+# Rows of a summary that may be copied to every task.
+MOST_COPIED = 100_000
 
 
 def without(text: Column, characters: str, instead: str = "") -> Column:
@@ -41,6 +43,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def copied_if_small(df: DataFrame, name: str) -> DataFrame:
+    """Store a small summary and mark it for copying to every task of a join.
+
+    Beyond ``MOST_COPIED`` rows it is not marked, and Spark joins it by shuffling.
+    """
+    kept = stored(df, name)
+    return F.broadcast(kept) if kept.count() <= MOST_COPIED else kept
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

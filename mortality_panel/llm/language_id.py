@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table
+from mortality_panel.llm.common import copied_if_small, read_table
 from mortality_panel.session import ship_package
 
 DIMENSIONS = 1024
@@ -111,12 +111,13 @@ def learn_profiles(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> d
     """Learn one unit profile per language from rows of (doc_id, text, lang).
 
     Each language is learned from about ``per_language`` texts, those with the
-    lowest hashes of doc_id; languages with fewer give all. What reaches the
-    driver is one vector per language. Sums are of whole numbers, so they do not
-    depend on the order of tasks.
+    lowest hashes of doc_id; languages with fewer give all. The counts, one row per
+    language, go to the texts, so each text is read and bundled where it lies. What
+    reaches the driver is one vector per language. Sums are of whole numbers, so
+    they do not depend on the order of tasks.
     """
     known = labelled.where("lang is not null and text is not null")
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    counts = copied_if_small(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
     share = F.xxhash64(F.lit("train"), F.col("doc_id")).bitwiseAND(F.lit((1 << 30) - 1)) \
         / F.lit(float(1 << 30))
     sample = known.join(counts, "lang").where(share * F.col("n") < per_language)

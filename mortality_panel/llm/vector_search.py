@@ -2,7 +2,8 @@
 
 Vectors are sorted by length into buckets. A query's k-th best score so far, over
 its own length and the bucket's greatest, is the cosine that a vector of the
-bucket must reach. Above 1 the bucket is skipped. Where it is high, only the
+bucket must reach. Above 1 the bucket is skipped: query blocks are not even sent to
+buckets too short for all their queries. Where it is high, only the
 bucket's longest vectors can reach it (length pruning); otherwise products over
 the leading coordinates plus a bound on the rest decide which vectors remain
 (coordinate pruning). What remains is multiplied out in whole numbers.
@@ -14,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mortality_panel.llm.common import read_table, stored
+from mortality_panel.llm.common import copied_if_small, read_table, stored
 from mortality_panel.session import ship_package
 
 TOP = 20
@@ -25,6 +26,7 @@ SCALE = 64
 QUERY_STEP = 20
 BUCKET_ROWS = 4096
 QUERY_ROWS = 1024
+MOST_PARTS = 1000  # tasks of the first pass
 HIGH_COSINE = 0.9
 REST = 0.3  # part of the threshold that the coordinates left out may add
 BLOCK = "block long, dims int, n int, longest double, ids binary, vectors binary"
@@ -72,9 +74,12 @@ def _scores(q: np.ndarray, v: np.ndarray, largest: float) -> np.ndarray:
                      for x, y in zip(q, v, strict=True)], np.int64)
 
 
-def search_bucket(q_ids: np.ndarray, q: np.ndarray, least: np.ndarray, ids: np.ndarray,
-                  v: np.ndarray, top: int) -> pd.DataFrame:
-    """The best ``top`` of a bucket for each query, leaving out scores below ``least``."""
+def search_bucket(q_ids: np.ndarray, q: np.ndarray, least: np.ndarray, last: np.ndarray,
+                  ids: np.ndarray, v: np.ndarray, top: int) -> pd.DataFrame:
+    """The best ``top`` of a bucket for each query, leaving out scores below ``least``.
+
+    A score equal to ``least`` only counts for ids up to ``last``, the one that has it so far.
+    """
     norms, q_norms = np.linalg.norm(v, axis=1), np.linalg.norm(q, axis=1)
     longest = norms.max(initial=0.0)
     most = float(q_norms.max(initial=0.0) * longest)
@@ -107,10 +112,13 @@ def search_bucket(q_ids: np.ndarray, q: np.ndarray, least: np.ndarray, ids: np.n
     a, b = a[other], b[other]
     scores = np.concatenate([np.zeros(0, np.int64)] + [
         _scores(q[a[k:k + 100_000]], v[b[k:k + 100_000]], most) for k in range(0, len(a), 100_000)])
+    # Where products exceed what a float holds exactly, equal ones can't be told apart here.
+    good = (scores > least[a]) | ((scores == least[a]) & ((ids[b] <= last[a]) | (most >= 2 ** 53)))
+    a, b, scores = a[good], b[good], scores[good]
     order = np.lexsort((ids[b], -scores, a))
     a, b, scores = a[order], b[order], scores[order]
     place = np.arange(len(a)) - np.searchsorted(a, a)
-    best = (place < top) & (scores >= least[a])
+    best = place < top
     return pd.DataFrame({"query_id": q_ids[a[best]], "vec_id": ids[b[best]], "score": scores[best]})
 
 
@@ -122,11 +130,12 @@ def _pairs(queries: DataFrame, buckets: DataFrame, top: int) -> DataFrame:
                 q = np.frombuffer(r.q_vectors, "<f8").reshape(r.q_n, r.dims)
                 v = np.frombuffer(r.vectors, "<f8").reshape(r.n, r.dims)
                 least = np.frombuffer(r.least, "<f8") if r.least else np.full(r.q_n, -np.inf)
-                yield search_bucket(np.frombuffer(r.q_ids, "<i8"), q, least,
+                last = np.frombuffer(r.last, "<i8") if r.last else np.zeros(r.q_n, np.int64)
+                yield search_bucket(np.frombuffer(r.q_ids, "<i8"), q, least, last,
                                     np.frombuffer(r.ids, "<i8"), v, top)
 
-    return queries.join(buckets, ["dims", "slice"]).select(
-        "dims", "q_n", "q_ids", "q_vectors", "least", "n", "ids", "vectors").mapInPandas(search, HITS)
+    return queries.join(buckets, ["dims", "band", "slice"]).select(
+        "dims", "q_n", "q_ids", "q_vectors", "least", "last", "n", "ids", "vectors").mapInPandas(search, HITS)
 
 
 def _best(hits: DataFrame, top: int) -> DataFrame:
@@ -150,36 +159,58 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
         "dims", F.col("block").alias("q_block"), F.col("n").alias("q_n"), F.col("ids").alias("q_ids"),
         F.col("vectors").alias("q_vectors"))
     blocks = stored(blocks, "queries")
-    # A first threshold from the bucket of the longest vectors of each dimension.
+    # A first threshold from the bucket of the longest vectors of each dimension. That bucket
+    # is copied, so that the query blocks meet it in many tasks.
+    parts = max(1, min(blocks.count(), MOST_PARTS))
     longest = buckets.groupBy("dims").agg(F.max_by(F.struct("n", "ids", "vectors"), "longest")
                                           .alias("b")).select("dims", "b.*")
-    none = F.lit(None).cast("binary")
-    first = _best(_pairs(blocks.withColumns({"slice": F.lit(0), "least": none}),
-                         longest.withColumn("slice", F.lit(0)), top), top)
-    known = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")) \
-        .where(F.col("n") == top).select("query_id", "least")
+    none, first_band = F.lit(None).cast("binary"), F.lit(0).alias("band")
+    first = _best(_pairs(
+        blocks.select("*", first_band, F.pmod(F.xxhash64("q_block"), F.lit(parts)).cast("int").alias("slice"),
+                      none.alias("least"), none.alias("last")),
+        longest.select("*", first_band, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("slice")),
+        top), top)
+    known = first.where(F.col("rank") == top).select("query_id", F.col("score").alias("least"),
+                                                     F.col("vec_id").alias("last"))
 
     def thresholds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for r in frame.itertuples(index=False):
-                least = dict(zip(r.found, r.scores, strict=True))
                 ids = np.frombuffer(r.q_ids, "<i8")
-                yield pd.DataFrame({"q_block": [r.q_block], "dims": [r.dims], "least": [
-                    np.array([least.get(i, -np.inf) for i in ids.tolist()], "<f8").tobytes()]})
+                place = {i: k for k, i in enumerate(ids.tolist())}
+                at = [place[i] for i in r.found]
+                least, last = np.full(len(ids), -np.inf), np.zeros(len(ids), "<i8")
+                least[at], last[at] = r.scores, r.lasts
+                length = np.linalg.norm(np.frombuffer(r.q_vectors, "<f8").reshape(len(ids), -1), axis=1)
+                # The length that a vector needs for the least demanding query of the block.
+                need = np.divide(least, length, out=np.zeros(len(ids)), where=(length > 0) & (least > 0))
+                yield pd.DataFrame({"q_block": [r.q_block], "dims": [r.dims], "least": [least.tobytes()],
+                                    "last": [last.tobytes()], "need": [need.min() * (1 - 1e-9)]})
 
     members = whole_ids(blocks).join(known, "query_id").groupBy("q_block", "dims").agg(
-        F.collect_list(F.struct("query_id", "least")).alias("k"))
+        F.collect_list(F.struct("query_id", "least", "last")).alias("k"))
     least = blocks.join(members, ["q_block", "dims"]).select(
-        "q_block", "dims", "q_ids", F.col("k.query_id").alias("found"), F.col("k.least").alias("scores")) \
-        .mapInPandas(thresholds, "q_block long, dims int, least binary")
-    # Query blocks are copied to as many slices as there are buckets, each slice a task's work.
-    slices = max(1, buckets.count())
-    ready = blocks.join(least, ["q_block", "dims"], "left") \
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    numbered = buckets.withColumn("slice", F.pmod(F.xxhash64("block", "longest"), F.lit(slices)).cast("int"))
+        "q_block", "dims", "q_ids", "q_vectors", F.col("k.query_id").alias("found"),
+        F.col("k.least").alias("scores"), F.col("k.last").alias("lasts")) \
+        .mapInPandas(thresholds, "q_block long, dims int, least binary, last binary, need double")
+    # Buckets lie in bands of similar length, in as many slices as the band has buckets. A query
+    # block goes to all slices of the bands that are long enough for one of its queries.
+    banded = buckets.withColumn("band", length_band(F.col("longest")))
+    bands = copied_if_small(banded.groupBy("dims", "band").agg(F.count(F.lit(1)).cast("int").alias("slices")),
+                            "bands")
+    ready = blocks.join(least, ["q_block", "dims"], "left").join(bands, "dims") \
+        .where(F.col("band") >= length_band(F.coalesce("need", F.lit(0.0)))) \
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    numbered = banded.join(bands, ["dims", "band"]).withColumn(
+        "slice", F.pmod(F.xxhash64("block", "longest"), F.col("slices")).cast("int"))
     return _best(_pairs(ready, numbered, top), top).select("query_id", "rank", "vec_id", "score")
 
 
+def length_band(length: Column) -> Column:
+    """A whole number that never falls as the length grows, sixteen to a doubling."""
+    return F.floor(F.log2(length + 1) * 16).cast("int")
+
+
 def whole_ids(blocks: DataFrame) -> DataFrame:
     """One row per query of the blocks."""
     def ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -172,11 +172,17 @@ def test_token_files_round_trip(spark):
     assert got["start"].tolist() == [0, *got["n_tokens"].cumsum().tolist()[:-1]]
 
 
-def test_search_equals_all_products(spark):
+@pytest.mark.parametrize("rows_in_bucket, rows_in_query_block", [(4096, 1024), (16, 4)])
+def test_search_equals_all_products(spark, monkeypatch, rows_in_bucket, rows_in_query_block):
+    monkeypatch.setattr(vector_search, "BUCKET_ROWS", rows_in_bucket)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", rows_in_query_block)
     rng = np.random.default_rng(6)
     rows = [(k, (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist()) for k in range(300)]
     rows += [(300, None), (301, [None] * 8), (302, [float("nan")] * 8), (303, rows[0][1]), (304, [1.0, 2.0])]
+    for k in range(200, 240):  # ties
+        rows[k] = (k, rows[199][1])
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert vector_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
     got = vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"), 5).collect()
     whole = {k: np.floor(64 * np.array(v)).astype(int) for k, v in rows[:300] + rows[303:304]}
     expected = {(q, r + 1, i, -s) for q in range(0, 300, 20) for r, (s, i) in enumerate(
