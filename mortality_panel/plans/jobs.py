@@ -18,8 +18,8 @@ from mortality_panel.operators import crosstab as ct
 from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
-from mortality_panel.plans import (change_points, checks, disclosure, history, incremental, life_table,
-                                   nowcast, quality, surveillance)
+from mortality_panel.plans import (change_points, checks, clusters, disclosure, history, incremental,
+                                   life_table, nowcast, quality, rate_change, seasons, surveillance)
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
 from mortality_panel.session import lasting_work_dir, new_work_dir
@@ -454,3 +454,19 @@ def hierarchical_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def county_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of months in which a county kept one opioid death rate."""
     return change_points.county_change_points(_inputs(spark, tables_dir))
+
+
+def emerging_cluster_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most unusual run of months of every state, with its significance."""
+    return clusters.emerging_clusters(_inputs(spark, tables_dir))
+
+
+def rate_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change of state death rates, split into ageing and risk within ages."""
+    return rate_change.rate_change_decomposition(
+        _inputs(spark, tables_dir), spark.read.parquet(f"{tables_dir}/county_age_population.parquet"))
+
+
+def seasonal_death_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly opioid deaths per state as trend, season and remainder."""
+    return seasons.seasonal_death_series(_inputs(spark, tables_dir))
