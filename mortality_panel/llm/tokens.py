@@ -8,13 +8,16 @@ library once per task; repeated ones are looked up.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered by each Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+# Bytes of pieces and ids that each Python worker remembers before it starts afresh, and what
+# Python needs for one of them besides its characters.
+REMEMBERED = 100_000_000
+PER_PIECE = 170
 # New pieces that go through the tokenizer as one text, which costs far less than
 # one text each. Marks stand between them: one of these characters, with an id of its own.
 TOGETHER = 200
@@ -35,8 +38,10 @@ class TextEncoder:
 
     def __init__(self, file: str) -> None:
         self.tokenizer = Tokenizer.from_file(file)
-        # The strings of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
+        # A special token written out in a text gets its own id, as the library gives it. It may
+        # also change how its neighbours are cut, so such texts are encoded whole.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special)) if special else None
         ids = [self._ids(t) for t in ("a", "b", "a b")]
         self.spaced = ids[0] + ids[1] != ids[2]
         # A mark's id may differ at the start of a text, where no space precedes it.
@@ -46,6 +51,7 @@ class TextEncoder:
              and inside[1] != inside[0]), (None, None, None))
         self.first: dict[str, bytes] = {}
         self.later = {} if self.spaced else self.first
+        self.size = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -77,17 +83,22 @@ class TextEncoder:
         for k in range(0, len(new), 50_000):
             part = new[k:k + 50_000]
             encode = self._together if known is self.later and self.mark else self._whole
-            known.update(zip(part, encode(part), strict=True))
+            ids = encode(part)
+            known.update(zip(part, ids, strict=True))
+            self.size += sum(map(len, part)) + sum(map(len, ids)) + PER_PIECE * len(part)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as bytes; a null text has none."""
         return [ids for k in range(0, len(texts), 500) for ids in self._encode(texts[k:k + 500])]
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        if max(len(self.first), len(self.later)) > REMEMBERED:
+        if self.size > REMEMBERED:
             self.first.clear()
             self.later.clear()
-        cut = [(t or "").split(" ") for t in texts]
+            self.size = 0
+        # A text with a special token gets an empty piece, which is never remembered.
+        cut = [[""] if t and self.special and self.special.search(t) else (t or "").split(" ")
+               for t in texts]
         self._learn(self.first, {pieces[0] for pieces in cut})
         self._learn(self.later, set().union(*[pieces[1:] for pieces in cut]))
         later, out = self.later.__getitem__, []

@@ -17,6 +17,7 @@ from mortality_panel.llm import (
     source_mixing,
     span_dedup,
     token_files,
+    tokens,
     vector_search,
 )
 from mortality_panel.llm.tokens import TextEncoder, tokenizer_path
@@ -146,13 +147,14 @@ def test_documents_are_packed_whole(spark):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_pieces_give_the_library_ids(name):
+def test_remembered_pieces_give_the_library_ids(name, monkeypatch):
     texts = ["Hello there, it's  2 spaces", " lead", "trail ", "a\n\nb \n c", "tab\tand nbsp ñandú",
-             "<|endoftext|> is text", "x", "", "end\n", "don't can't 12345 a1b2", " em space here"]
+             "<|endoftext|> is text", "inside <|endoftext|> a text", "and<|endoftext|>in a word", "x", "", "end\n", "don't can't 12345 a1b2", " em space here"]
     texts = [*texts, "one | two ¤ three § |four| five", "| ¤ §", "§§ § a§b"]  # made-up uses of the marks
-    encoder = TextEncoder(tokenizer_path(name))
-    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-    for _ in range(2):
+    encoder, plain = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    for remembered in (tokens.REMEMBERED, tokens.REMEMBERED, 0):
+        monkeypatch.setattr(tokens, "REMEMBERED", remembered)
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
 
 
