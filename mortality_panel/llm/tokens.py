@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # Bytes of pieces and ids that each Python worker remembers before it starts afresh, and what
 # Python needs for one of them besides its characters.
-REMEMBERED = 100_000_000
+REMEMBERED = 200_000_000
 PER_PIECE = 170
 # New pieces that go through the tokenizer as one text, which costs far less than
 # one text each. Marks stand between them: one of these characters, with an id of its own.
