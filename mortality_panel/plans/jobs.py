@@ -19,7 +19,8 @@ from mortality_panel.operators import population as pop
 from mortality_panel.operators import geography as geo
 from mortality_panel.plans import analysis as an
 from mortality_panel.plans import (change_points, checks, clusters, disclosure, history, incremental,
-                                   life_table, nowcast, quality, rate_change, seasons, surveillance)
+                                   label_store, life_table, nowcast, quality, rate_change, seasons,
+                                   surveillance)
 from mortality_panel.plans import panel as pn
 from mortality_panel.plans import spec as sp
 from mortality_panel.session import lasting_work_dir, new_work_dir
@@ -470,3 +471,8 @@ def rate_change_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame
 def seasonal_death_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly opioid deaths per state as trend, season and remainder."""
     return seasons.seasonal_death_series(_inputs(spark, tables_dir))
+
+
+def record_bitmap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cross-table of opioid deaths by state, year, race, sex and age, from stored labels."""
+    return label_store.every_cross_table(_inputs(spark, tables_dir))
