@@ -177,16 +177,28 @@ def _group_rows(heads: DataFrame) -> DataFrame:
 
 
 def _qualifying(groups: DataFrame) -> DataFrame:
-    """Pairs of groups in a bucket whose bound reaches the threshold."""
+    """Pairs of groups in a bucket whose bound reaches the threshold.
+
+    Two groups of one document each may meet in many buckets; their pair is given in the
+    first of these only. ``keys`` holds such a document's buckets, and is null for others.
+    """
     def bound(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("component")
         ids, least = frame["component"].to_numpy(), frame["least"].to_numpy()
         matrix = np.stack(frame["columns"].to_list()).astype(np.int32)
+        alone = frame["keys"].notna().to_numpy()
+        keys = np.zeros((len(frame), BANDS), np.int64)
+        if alone.any():
+            keys[alone] = np.stack(frame["keys"][alone].to_list())
+        bucket = frame["key"].iloc[0]
         a, b = [], []
         for k in range(len(frame) - 1):
             most = np.minimum(matrix[k], matrix[k + 1:]).sum(axis=1, dtype=np.int64)
             # shared >= p * union means shared * (100 + p) >= p * (sum of both sizes)
             hit = np.flatnonzero((100 + PERCENT) * most >= PERCENT * (least[k] + least[k + 1:]))
+            if alone[k]:
+                first = (keys[k] == keys[k + 1 + hit]).argmax(axis=1)
+                hit = hit[~alone[k + 1 + hit] | (keys[k, first] == bucket)]
             a.append(np.full(len(hit), ids[k]))
             b.append(ids[k + 1:][hit])
         return pd.DataFrame({"first": np.concatenate(a), "second": np.concatenate(b)})
@@ -292,10 +304,10 @@ def row_groups(docs: DataFrame) -> DataFrame:
         .where("x < y").select("key")
     open_buckets = stored(members.join(several, "key"), "open-buckets")
     grown = heads.join(grouped, "node", "left").select(
-        F.coalesce("component", "node").alias("component"), F.col("n").alias("least"), "columns")
+        F.coalesce("component", "node").alias("component"), F.col("n").alias("least"), "columns", "keys")
     single = grown.join(grouped.select("component").distinct(), "component", "left_anti")
     several_rows = _group_rows(grown.join(grouped.select("component").distinct(), "component", "left_semi"))
-    matrix = single.unionByName(several_rows)
+    matrix = single.unionByName(several_rows, allowMissingColumns=True)
     pairs = stored(_qualifying(open_buckets.select("key", "component").distinct()
                                .join(matrix, "component")), "open-groups")
     side = open_buckets.select("component", "node").distinct().join(heads.drop("keys"), "node") \
